@@ -1,0 +1,22 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side (rows) that is shipped to every executor; above it the join shuffles.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The side is persisted first, so the counting job and the join read the
+    same computed rows. Beyond the bound the plain DataFrame is returned and
+    Spark plans a shuffle join (AQE may still switch strategy at run time).
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
