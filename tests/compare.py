@@ -53,13 +53,18 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[st
     e = sorted(rows(expected, columns), key=lambda r: tuple((x is None, str(x)) for x in r))
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     idx = {c: i for i, c in enumerate(columns)}
-    key_idx = [idx[k] for k in keys]
-    ekey = {tuple(r[i] for i in key_idx): r for r in e}
-    assert len(ekey) == len(e) or not keys, "expected rows are not unique on the key"
-    for r in a:
-        k = tuple(r[i] for i in key_idx)
-        assert k in ekey, f"unexpected row key {k}"
-        er = ekey[k]
+    if keys:
+        key_idx = [idx[k] for k in keys]
+        ekey = {tuple(r[i] for i in key_idx): r for r in e}
+        assert len(ekey) == len(e), "expected rows are not unique on the key"
+        pairs = []
+        for r in a:
+            k = tuple(r[i] for i in key_idx)
+            assert k in ekey, f"unexpected row key {k}"
+            pairs.append((k, r, ekey[k]))
+    else:
+        pairs = [(i, r, er) for i, (r, er) in enumerate(zip(a, e))]
+    for k, r, er in pairs:
         for c, x, y in zip(columns, r, er):
             if isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_), f"{k} {c}: {x} != {y}"
