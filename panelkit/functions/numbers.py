@@ -6,6 +6,10 @@ surrounding U+0020 spaces, it is a plain decimal numeral such as ``7``,
 separators like ``1,234``, column titles) is not a number. The check is a
 regular expression evaluated inside the JVM, and the cast is a ``try_cast``,
 so the expressions behave the same with ANSI mode on or off.
+
+Expressions on named columns are written as Spark SQL text, which builds
+each one in a single call to the JVM; plans over dozens of measure columns
+stay cheap to construct.
 """
 
 from __future__ import annotations
@@ -13,31 +17,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelkit.functions.text import quote
+
 # A decimal numeral: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMERAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # A whole number as used for line numbers (``row_index``, ``rk``).
-WHOLE_NUMBER = r"^[0-9]+$"
+WHOLE_NUMBER = "^[0-9]+$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _sql(c: Column | str) -> Column | str:
+    return quote(c) if isinstance(c, str) else c
 
 
 def is_decimal_numeral(c: Column | str) -> Column:
     """True when the text parses as a number; null when the text is null."""
-    return F.trim(_col(c)).rlike(DECIMAL_NUMERAL)
+    if isinstance(c, str):
+        return F.expr(f"trim({quote(c)}) RLIKE '{DECIMAL_NUMERAL}'")
+    return F.trim(c).rlike(DECIMAL_NUMERAL)
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Text to double, or null when the text is not a decimal numeral."""
-    t = F.trim(_col(c))
+    if isinstance(c, str):
+        q = quote(c)
+        return F.expr(f"CASE WHEN trim({q}) RLIKE '{DECIMAL_NUMERAL}' THEN try_cast(trim({q}) AS DOUBLE) END")
+    t = F.trim(c)
     return F.when(t.rlike(DECIMAL_NUMERAL), t.try_cast("double"))
 
 
 def is_whole_number(c: Column | str) -> Column:
     """False for null and for text that is not a whole number (header lines)."""
-    t = F.trim(_col(c))
-    return F.coalesce(t.rlike(WHOLE_NUMBER), F.lit(False))
+    if isinstance(c, str):
+        return F.expr(f"coalesce(trim({quote(c)}) RLIKE '{WHOLE_NUMBER}', false)")
+    return F.coalesce(F.trim(c).rlike(WHOLE_NUMBER), F.lit(False))
 
 
 def round_half_up(c: Column | str, scale: int) -> Column:
@@ -46,7 +58,9 @@ def round_half_up(c: Column | str, scale: int) -> Column:
     Spark rounds the shortest decimal representation of the double, so 0.35
     gives 0.4 while a float 0.35 widened to double (0.3499999940395355) gives 0.3.
     """
-    return F.round(_col(c).cast("double"), scale)
+    if isinstance(c, str):
+        return F.expr(f"round(CAST({quote(c)} AS DOUBLE), {int(scale)})")
+    return F.round(c.cast("double"), scale)
 
 
 def guarded_ratio(num: Column | str, den: Column | str, scale: int = 4) -> Column:
@@ -54,10 +68,18 @@ def guarded_ratio(num: Column | str, den: Column | str, scale: int = 4) -> Colum
 
     When the denominator is non-zero and the numerator is null the ratio is null.
     """
-    n, d = _col(num), _col(den)
+    if isinstance(num, str) and isinstance(den, str):
+        n, d = quote(num), quote(den)
+        return F.expr(f"round(CASE WHEN {d} != 0 THEN {n} / {d} ELSE 0.0D END, {int(scale)})")
+    n = F.col(num) if isinstance(num, str) else num
+    d = F.col(den) if isinstance(den, str) else den
     return F.round(F.when(d != 0, n / d).otherwise(F.lit(0.0)), scale)
 
 
 def flag_greater(a: Column | str, b: Column | str) -> Column:
     """1 when ``a > b``; 0 for ties and when either side is null."""
-    return F.when(_col(a) > _col(b), F.lit(1)).otherwise(F.lit(0))
+    if isinstance(a, str) and isinstance(b, str):
+        return F.expr(f"CASE WHEN {quote(a)} > {quote(b)} THEN 1 ELSE 0 END")
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    return F.when(a > b, F.lit(1)).otherwise(F.lit(0))

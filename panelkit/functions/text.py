@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Java regular expression for the Combining Diacritical Marks block.
 COMBINING_MARKS = "[\\x{0300}-\\x{036F}]"
+# The same class inside a SQL string literal, where backslashes are escaped.
+COMBINING_MARKS_SQL = COMBINING_MARKS.replace("\\", "\\\\")
 
 
 def _col(c: Column | str) -> Column:
@@ -30,6 +32,9 @@ def quote(name: str) -> str:
 
 def canonical_decomposition(c: Column | str) -> Column:
     """Unicode NFD of a string column; null stays null."""
+    if isinstance(c, str):
+        q = quote(c)
+        return F.expr(f"CASE WHEN {q} IS NOT NULL THEN reflect('com.ibm.icu.text.Normalizer', 'decompose', {q}, false) END")
     c = _col(c)
     nfd = F.call_function(
         "reflect",
@@ -43,7 +48,7 @@ def canonical_decomposition(c: Column | str) -> Column:
 
 def fold_accents(c: Column | str) -> Column:
     """NFD, then delete U+0300-U+036F. ``é`` gives ``e``; ``ø`` stays."""
-    return F.regexp_replace(canonical_decomposition(c), COMBINING_MARKS, "")
+    return F.regexp_replace(canonical_decomposition(c), F.lit(COMBINING_MARKS), F.lit(""))
 
 
 def name_key(c: Column | str) -> Column:
@@ -53,6 +58,12 @@ def name_key(c: Column | str) -> Column:
     then fold accents. A null name gives a null key, and the key of a key is
     the key itself.
     """
+    if isinstance(c, str):
+        q = quote(c)
+        return F.expr(
+            f"regexp_replace(CASE WHEN {q} IS NOT NULL THEN reflect('com.ibm.icu.text.Normalizer', "
+            f"'decompose', lower(trim({q})), false) END, '{COMBINING_MARKS_SQL}', '')"
+        )
     return fold_accents(F.lower(F.trim(_col(c))))
 
 

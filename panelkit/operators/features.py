@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.text import quote
+
 
 def is_finite(c: Column) -> Column:
     """False for null, NaN and infinite values."""
@@ -15,8 +15,10 @@ def is_finite(c: Column) -> Column:
 
 def finite_rows(df: DataFrame, features: list[str], label: str = "label") -> DataFrame:
     """Drop rows with a missing or non-finite feature, or a missing label."""
-    cond = reduce(lambda x, y: x & y, [is_finite(F.col(f)) for f in features], F.col(label).isNotNull())
-    return df.where(cond)
+    checks = [f"{quote(label)} IS NOT NULL"]
+    checks += [f"({quote(f)} IS NOT NULL AND NOT isnan({quote(f)}) AND abs({quote(f)}) != double('inf'))"
+               for f in features]
+    return df.where(F.expr(" AND ".join(checks)))
 
 
 def temporal_split(df: DataFrame, period_col: str, train_periods, test_periods) -> tuple[DataFrame, DataFrame]:

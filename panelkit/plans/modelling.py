@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.evaluation import regression_metrics
 from panelkit.operators.features import temporal_split
-from panelkit.operators.models import LASSO, LINEAR, RIDGE, LinearFit, ModelSpec, coefficient_table, fit_linear
+from panelkit.operators.models import (
+    LASSO,
+    LINEAR,
+    RIDGE,
+    LinearFit,
+    ModelSpec,
+    coefficient_table,
+    fit_linear,
+    gram_statistics,
+    solve_linear,
+)
 from panelkit.operators.ranking import rank_all, top_k, top_k_per_group
 from panelkit.plans.features import FEATURES, linked_features_from_tables
 
@@ -119,13 +129,19 @@ def _model_metrics(spark: SparkSession, fits_and_tests) -> DataFrame:
     return regression_metrics(scored, ["model"])
 
 
+def preset_fits(train: DataFrame) -> list[LinearFit]:
+    """The linear, ridge and lasso presets solved from one pass over the training rows."""
+    stats = gram_statistics(train, FEATURES)[None]
+    return [solve_linear(stats, FEATURES, spec) for spec in (LINEAR, RIDGE, LASSO)]
+
+
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rmse and r2 of the linear, ridge and lasso presets on one split."""
     rows = feature_rows(spark, tables_dir)
     train, test = split(rows)
-    n_train = train.count()
-    fits = [(spec.name, fit_on(train, spec), test) for spec in (LINEAR, RIDGE, LASSO)]
-    metrics = _model_metrics(spark, fits)
+    fits = preset_fits(train)
+    n_train = fits[0].n_train
+    metrics = _model_metrics(spark, [(f.spec.name, f, test) for f in fits])
     return metrics.select(
         "model", F.lit(n_train).cast("long").alias("n_train"), F.col("n_test").cast("long"), "rmse", "r2"
     )
@@ -134,23 +150,29 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coefficient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = feature_rows(spark, tables_dir)
     train, _ = split(rows)
-    return coefficient_table(spark, [fit_on(train, spec) for spec in (LINEAR, RIDGE, LASSO)])
+    return coefficient_table(spark, preset_fits(train))
 
 
 def rolling_season_backtest(spark: SparkSession, tables_dir: str, first: int = 2017, last: int = 2023) -> DataFrame:
-    """For each season s, fit ridge on all earlier seasons and score season s."""
+    """For each season s, fit ridge on all earlier seasons and score season s.
+
+    Per-season sufficient statistics come from one pass over the feature
+    rows; the training statistics of every window are their running sums.
+    """
     rows = feature_rows(spark, tables_dir)
-    counts = {r["season"]: r["n"] for r in rows.groupBy("season").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_season = gram_statistics(rows, FEATURES, group_col="season")
     parts = []
     for s in range(first, last + 1):
-        train = rows.where(F.col("season") < s)
-        n_train = sum(n for season, n in counts.items() if season is not None and season < s)
-        if n_train == 0 or counts.get(s, 0) == 0:
+        past = [st for season, st in per_season.items() if season is not None and season < s]
+        if not past or s not in per_season:
             continue
-        fit = fit_on(train, RIDGE)
+        stats = past[0]
+        for st in past[1:]:
+            stats = stats + st
+        fit = solve_linear(stats, FEATURES, RIDGE)
         parts.append(
             fit.score(rows.where(F.col("season") == s)).select(
-                F.lit(s).alias("test_season"), F.lit(n_train).cast("long").alias("n_train"), "label", "prediction"
+                F.lit(s).alias("test_season"), F.lit(fit.n_train).cast("long").alias("n_train"), "label", "prediction"
             )
         )
     if not parts:
@@ -170,12 +192,13 @@ def regparam_sweep(spark: SparkSession, tables_dir: str, grid=REG_PARAM_GRID) ->
     """Holdout error of ridge and lasso over a grid of penalties, with non-zero counts."""
     rows = feature_rows(spark, tables_dir)
     train, test = split(rows)
+    stats = gram_statistics(train, FEATURES)[None]
     fits, nonzero = [], {}
     for family, en in (("ridge", 0.0), ("lasso", 1.0)):
         for lam in grid:
             spec = ModelSpec(f"{family}|{lam!r}", reg_param=lam, elastic_net=en,
                              max_iter=LASSO.max_iter if en else 100, tol=LASSO.tol if en else 1e-6)
-            fit = fit_on(train, spec)
+            fit = solve_linear(stats, FEATURES, spec)
             fits.append((spec.name, fit, test))
             nonzero[spec.name] = sum(1 for c in fit.coefficients if abs(c) > 1e-6)
     metrics = _model_metrics(spark, fits)

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators.evaluation import regression_metrics
-from panelkit.operators.models import LASSO, LINEAR, RIDGE, ModelSpec, fit_linear
+from panelkit.operators.models import LASSO, LINEAR, RIDGE, ModelSpec, fit_linear, fit_linear_mllib, gram_statistics, solve_linear
 
 FEATURES = ["x1", "x2", "x3"]
 
@@ -101,3 +101,27 @@ def test_prediction_expression_and_metrics(data):
 def test_r2_null_for_constant_labels(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "label double, prediction double")
     assert regression_metrics(df).first().r2 is None
+
+
+@pytest.mark.parametrize("spec", [RIDGE, LASSO, ModelSpec("en", 0.05, 0.5, 10000, 1e-12), ModelSpec("ols", 0.0)])
+def test_sufficient_statistics_fit_matches_mllib(data, spec):
+    df, _, _ = data
+    ours, mllib = fit_linear(df, FEATURES, spec), fit_linear_mllib(df, FEATURES, spec)
+    assert np.allclose(ours.coefficients, mllib.coefficients, atol=1e-6)
+    assert abs(ours.intercept - mllib.intercept) < 1e-5
+
+
+def test_constant_feature_gets_zero(spark):
+    rows = [(float(i), 3.0, 2.0 * i + 1.0) for i in range(10)]
+    df = spark.createDataFrame(rows, "x1 double, x2 double, label double")
+    fit = fit_linear(df, ["x1", "x2"], RIDGE)
+    assert fit.coefficients[1] == 0.0
+
+
+def test_grouped_statistics_add_up(data):
+    df, X, y = data
+    from pyspark.sql import functions as F
+    grouped = gram_statistics(df.withColumn("g", (F.col("x1") > 0).cast("int")), FEATURES, group_col="g")
+    total = grouped[0] + grouped[1]
+    whole = gram_statistics(df, FEATURES)[None]
+    assert total.n == whole.n and np.allclose(total.sxx, whole.sxx) and np.allclose(total.sxy, whole.sxy)
