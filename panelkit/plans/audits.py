@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import is_decimal_numeral, is_whole_number, parse_decimal
 from panelkit.operators.dedup import keep_first
+from panelkit.operators.joins import broadcast_if_bounded
 from panelkit.operators.snapshots import current_lines, drop_header_lines, season_start_year
 from panelkit.plans.provider import PLAYER_KEYS, stint_preference, type_provider_lines
 from panelkit.sources.schemas import (
@@ -185,7 +186,8 @@ def snapshot_diff(lines: DataFrame) -> DataFrame:
     ).unionByName(
         pairs.select("league", "season", F.col("previous_file").alias("source_file"), F.lit("prev").alias("_side"))
     )
-    body = drop_header_lines(lines, "rk").join(F.broadcast(chosen), ["league", "season", "source_file"])
+    chosen = broadcast_if_bounded(chosen)
+    body = drop_header_lines(lines, "rk").join(chosen, ["league", "season", "source_file"])
     one = keep_first(type_provider_lines(body, ADVANCED_MEASURES), [*PLAYER_KEYS, "_side"], stint_preference())
     cur = one.where("_side = 'cur'").select(
         *PLAYER_KEYS, F.lit(1).alias("_c"), *[F.col(m).alias(f"c_{m}") for m in ADVANCED_MEASURES]
@@ -203,9 +205,11 @@ def snapshot_diff(lines: DataFrame) -> DataFrame:
         .when(~in_cur & in_prev, F.lit("removed"))
         .when(differs, F.lit("changed"))
     )
-    files = pairs.select("league", season_start_year("season").alias("season"), "previous_file", "current_file")
+    files = broadcast_if_bounded(
+        pairs.select("league", season_start_year("season").alias("season"), "previous_file", "current_file")
+    )
     out = both.withColumn("change", change).where(F.col("change").isNotNull())
-    return out.join(F.broadcast(files), ["league", "season"]).select(
+    return out.join(files, ["league", "season"]).select(
         "league", "season", "player_additional", "change", "previous_file", "current_file"
     )
 

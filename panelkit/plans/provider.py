@@ -53,10 +53,11 @@ def current_provider_lines(lines: DataFrame) -> DataFrame:
 
 
 def type_provider_lines(lines: DataFrame, measures: list[str]) -> DataFrame:
-    """Season as int and ``measures`` as doubles; other columns kept as text."""
-    return lines.withColumns(
-        {"season": season_start_year("season"), **{m: parse_decimal(m) for m in measures}}
-    )
+    """Season as int (if still text) and ``measures`` as doubles; other columns kept as they are."""
+    typed = {m: parse_decimal(m) for m in measures}
+    if dict(lines.dtypes).get("season") == "string":
+        typed["season"] = season_start_year("season")
+    return lines.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in lines.columns])
 
 
 def one_line_per_player(typed: DataFrame) -> DataFrame:
@@ -70,15 +71,19 @@ def attach_pergame(advanced: DataFrame, pergame: DataFrame) -> DataFrame:
 
 
 def clean_provider(advanced_raw: DataFrame, pergame_raw: DataFrame) -> DataFrame:
-    adv = one_line_per_player(
-        type_provider_lines(current_provider_lines(advanced_raw), ADVANCED_MEASURES)
-    )
+    """One row per league, season and provider id from the current advanced and per-game lines.
+
+    Only games (the preference key) is parsed before the per-id choice; the
+    other measures are parsed after it, on one line per id.
+    """
+    adv = one_line_per_player(type_provider_lines(current_provider_lines(advanced_raw), ["g"]))
+    adv = type_provider_lines(adv, [m for m in ADVANCED_MEASURES if m != "g"])
     pg = one_line_per_player(
         type_provider_lines(
-            current_provider_lines(pergame_raw).where(F.col("player_additional").isNotNull()),
-            ["g"] + PERGAME_CARRIED,
+            current_provider_lines(pergame_raw).where(F.col("player_additional").isNotNull()), ["g"]
         )
     )
+    pg = type_provider_lines(pg, PERGAME_CARRIED)
     joined = attach_pergame(adv, pg)
     return joined.withColumns(
         {

@@ -70,3 +70,20 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[st
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_), f"{k} {c}: {x} != {y}"
             else:
                 assert x == y, f"{k} {c}: {x!r} != {y!r}"
+
+
+PLANS_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "panelkit", "plans")
+
+
+def plan_sql(name: str) -> str:
+    with open(os.path.join(PLANS_DIR, f"{name}.sql")) as fh:
+        return fh.read()
+
+
+def on_cleaned(name: str) -> str:
+    """A query's SQL with the cleaned league and provider tables defined in front of it."""
+    return (
+        f"WITH clean_league AS ({plan_sql('clean_league_stats')}), "
+        f"clean_provider AS ({plan_sql('clean_provider_stats')}) "
+        f"SELECT * FROM ({plan_sql(name)})"
+    )
