@@ -3,9 +3,10 @@
 Measures are unpivoted once into ``(group..., column_name, value)`` rows, so
 the number of Spark jobs does not grow with the number of columns. Means and
 standard deviations come from one grouped aggregation. Exact lower medians
-and mode lists come from value counts: a running count over each column's
-distinct values (a sort that can spill) finds the value at position
-``ceil(n/2)``, and the largest count marks the modes.
+and mode lists come from value counts (combined map-side): the median is
+located inside a narrow band found by a quantile sketch, and modes are the
+values holding the largest count, of which only the smallest few are
+collected.
 """
 
 from __future__ import annotations
@@ -34,8 +35,60 @@ def _format_one_decimal(c):
     return round_half_up(c, 1).cast("string")
 
 
+def _lower_median(long: DataFrame, counts: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
+    """Exact lower median (value at position ceil(n/2)) per key, without sorting whole columns.
+
+    A quantile sketch brackets the median: with rank error at most n/A, the
+    sketch values at 0.5 - 2/A and 0.5 + 2/A lie on either side of position
+    ceil(n/2). Values below the bracket are only counted; the distinct values
+    inside it (about 4n/A of them) are sorted to find the exact position. A
+    key whose bracket misses the position falls back to sorting all of its
+    distinct values.
+    """
+    delta = 2.0 / accuracy
+    bounds = long.groupBy(*keys).agg(
+        F.count("value").alias("_n"),
+        F.percentile_approx("value", max(0.0, 0.5 - delta), accuracy).alias("_lo"),
+        F.percentile_approx("value", min(1.0, 0.5 + delta), accuracy).alias("_hi"),
+    ).where(F.col("_n") > 0)
+    bounds = bounds.withColumn("_target", F.ceil(F.col("_n") / F.lit(2)))
+    placed = counts.join(bounds, keys)
+    below = placed.groupBy(*keys).agg(
+        F.sum(F.when(F.col("value") < F.col("_lo"), F.col("n")).otherwise(0)).alias("_below"),
+        F.sum(F.when(F.col("value") <= F.col("_hi"), F.col("n")).otherwise(0)).alias("_upto_hi"),
+    )
+    checked = bounds.join(below, keys)
+    ok = (F.col("_below") < F.col("_target")) & (F.col("_upto_hi") >= F.col("_target"))
+    band = placed.where((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))).join(
+        checked.where(ok).select(*keys, "_below"), keys
+    )
+    misses = placed.join(checked.where(~ok).select(*keys), keys, "left_semi").withColumn("_below", F.lit(0))
+    candidates = band.unionByName(misses.select(*band.columns))
+    by_value = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = F.col("_below") + F.sum("n").over(by_value)
+    located = candidates.withColumn("_cum", cum).where(
+        (F.col("_cum") >= F.col("_target")) & (F.col("_cum") - F.col("n") < F.col("_target"))
+    )
+    return located.select(*keys, F.col("value").alias("median"))
+
+
+def _modes(counts: DataFrame, keys: list[str], mode_limit: int) -> DataFrame:
+    """Values tied for the highest count: how many, and the ``mode_limit`` smallest, ascending."""
+    top = counts.groupBy(*keys).agg(F.max("n").alias("_top"))
+    tied = counts.join(top, keys).where(F.col("n") == F.col("_top")).select(*keys, "value")
+    n_modes = tied.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_modes"))
+    first = Window.partitionBy(*keys).orderBy("value")
+    listed = (
+        tied.withColumn("_pos", F.row_number().over(first))
+        .where(F.col("_pos") <= mode_limit)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("value")).alias("_modes"))
+    )
+    return n_modes.join(listed, keys)
+
+
 def exact_profile(long: DataFrame, group_cols: list[str], mode_limit: int = 20,
-                  scale: int | None = 1) -> DataFrame:
+                  scale: int | None = 1, accuracy: int = 10000) -> DataFrame:
     """Mean, lower median, modes and sample standard deviation per group and column.
 
     Statistics ignore nulls. ``mode`` lists the ``mode_limit`` smallest values
@@ -50,34 +103,10 @@ def exact_profile(long: DataFrame, group_cols: list[str], mode_limit: int = 20,
         F.stddev_samp("value").alias("stddev"),
     )
     counts = value_counts(long, group_cols, keep_null=False)
-    by_value = Window.partitionBy(*keys).orderBy("value")
-    whole = Window.partitionBy(*keys)
-    marked = (
-        counts.withColumns(
-            {
-                "_cum": F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-                "_total": F.sum("n").over(whole),
-                "_top": F.max("n").over(whole),
-            }
-        )
-        .withColumn("_is_mode", F.col("n") == F.col("_top"))
-        .withColumn(
-            "_mode_pos",
-            F.sum(F.col("_is_mode").cast("int")).over(
-                by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
-    )
-    target = F.ceil(F.col("_total") / F.lit(2))
-    is_median = (F.col("_cum") >= target) & (F.col("_cum") - F.col("n") < target)
-    listed = F.col("_is_mode") & (F.col("_mode_pos") <= mode_limit)
-    per_key = marked.groupBy(*keys).agg(
-        F.max(F.when(is_median, F.col("value"))).alias("median"),
-        F.count(F.when(F.col("_is_mode"), F.lit(1))).alias("n_modes"),
-        F.sort_array(F.collect_list(F.when(listed, F.col("value")))).alias("_modes"),
-    )
+    median = _lower_median(long, counts, keys, accuracy)
+    modes = _modes(counts, keys, mode_limit)
     fmt = (lambda c: _format_one_decimal(c)) if scale is not None else (lambda c: c.cast("string"))
-    profile = stats.join(per_key, keys, "left").select(
+    profile = stats.join(median, keys, "left").join(modes, keys, "left").select(
         *keys,
         "mean",
         "median",

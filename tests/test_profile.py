@@ -93,3 +93,13 @@ def test_value_counts_sum_to_rows(spark):
     vc = value_counts(unpivot_measures(df, [], ["a", "b"]), []).collect()
     assert sorted((r.column_name, r.value, r.n) for r in vc if r.value is not None) == [("a", 1.0, 2), ("b", 2.0, 2)]
     assert sum(r.n for r in vc if r.column_name == "a") == 3
+
+
+def test_lower_median_with_coarse_sketch(spark):
+    # A tiny sketch accuracy forces the band search and its fallback on skewed, tied data.
+    rows = [(float(v),) for v in [5] * 40 + list(range(100)) + [1000] * 3]
+    df = spark.createDataFrame(rows, "x double")
+    got = exact_profile(unpivot_measures(df, [], ["x"]), [], scale=None, accuracy=10).first()
+    values = sorted(r[0] for r in rows)
+    assert got["median"] == values[math.ceil(len(values) / 2) - 1]
+    assert got["n_modes"] == 1 and got["mode"] == "5.0"
