@@ -3,10 +3,10 @@
 Measures are unpivoted once into ``(group..., column_name, value)`` rows, so
 the number of Spark jobs does not grow with the number of columns. Means and
 standard deviations come from one grouped aggregation. Exact lower medians
-and mode lists come from value counts (combined map-side): the median is
-located inside a narrow band found by a quantile sketch, and modes are the
-values holding the largest count, of which only the smallest few are
-collected.
+and mode lists come from value counts (combined map-side), either in one
+ordered pass over each column's distinct values or, for high-cardinality
+measures, inside a narrow band around the median found by a quantile sketch.
+Only the smallest few modes are ever collected.
 """
 
 from __future__ import annotations
@@ -87,8 +87,39 @@ def _modes(counts: DataFrame, keys: list[str], mode_limit: int) -> DataFrame:
     return n_modes.join(listed, keys)
 
 
+def _window_summary(counts: DataFrame, keys: list[str], mode_limit: int) -> DataFrame:
+    """Lower median, number of modes and the smallest modes from one ordered pass per key.
+
+    The window runs over each key's distinct values (not its rows), which the
+    value counts have already reduced map-side; for measures printed to a
+    fixed precision that number is bounded whatever the row count.
+    """
+    by_value = Window.partitionBy(*keys).orderBy("value")
+    running = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    marked = (
+        counts.withColumns(
+            {
+                "_cum": F.sum("n").over(running),
+                "_total": F.sum("n").over(whole),
+                "_top": F.max("n").over(whole),
+            }
+        )
+        .withColumn("_is_mode", F.col("n") == F.col("_top"))
+        .withColumn("_mode_pos", F.sum(F.col("_is_mode").cast("int")).over(running))
+    )
+    target = F.ceil(F.col("_total") / F.lit(2))
+    is_median = (F.col("_cum") >= target) & (F.col("_cum") - F.col("n") < target)
+    listed = F.col("_is_mode") & (F.col("_mode_pos") <= mode_limit)
+    return marked.groupBy(*keys).agg(
+        F.max(F.when(is_median, F.col("value"))).alias("median"),
+        F.count(F.when(F.col("_is_mode"), F.lit(1))).alias("n_modes"),
+        F.sort_array(F.collect_list(F.when(listed, F.col("value")))).alias("_modes"),
+    )
+
+
 def exact_profile(long: DataFrame, group_cols: list[str], mode_limit: int = 20,
-                  scale: int | None = 1, accuracy: int = 10000) -> DataFrame:
+                  scale: int | None = 1, method: str = "window", accuracy: int = 10000) -> DataFrame:
     """Mean, lower median, modes and sample standard deviation per group and column.
 
     Statistics ignore nulls. ``mode`` lists the ``mode_limit`` smallest values
@@ -96,6 +127,11 @@ def exact_profile(long: DataFrame, group_cols: list[str], mode_limit: int = 20,
     counts all tied values. With ``scale`` set, statistics and listed modes are
     rounded half away from zero. A column with no values gives null statistics
     and ``n_modes`` 0; a single value gives a null standard deviation.
+
+    ``method="window"`` finds medians and modes in one ordered pass over each
+    column's distinct values; ``method="band"`` sorts only the values inside a
+    sketch band around the median, for measures whose distinct values grow
+    with the data.
     """
     keys = [*group_cols, "column_name"]
     stats = long.groupBy(*keys).agg(
@@ -103,10 +139,14 @@ def exact_profile(long: DataFrame, group_cols: list[str], mode_limit: int = 20,
         F.stddev_samp("value").alias("stddev"),
     )
     counts = value_counts(long, group_cols, keep_null=False)
-    median = _lower_median(long, counts, keys, accuracy)
-    modes = _modes(counts, keys, mode_limit)
+    if method == "window":
+        per_key = _window_summary(counts, keys, mode_limit)
+    elif method == "band":
+        per_key = _lower_median(long, counts, keys, accuracy).join(_modes(counts, keys, mode_limit), keys, "full")
+    else:
+        raise ValueError(f"unknown median method {method!r}")
     fmt = (lambda c: _format_one_decimal(c)) if scale is not None else (lambda c: c.cast("string"))
-    profile = stats.join(median, keys, "left").join(modes, keys, "left").select(
+    profile = stats.join(per_key, keys, "left").select(
         *keys,
         "mean",
         "median",

@@ -85,13 +85,15 @@ def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eligible_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every eligible holdout row ranked by ridge prediction (1, 2, 3... without gaps)."""
-    scored = scored_holdout(spark, tables_dir, RIDGE)
-    keyed = scored.select("league", "season", "row_index", "player_additional", "player", "label", "prediction")
-    attrs = scored.select("league", "season", "row_index", "player_additional", "gp").where(
-        F.col("gp") >= MIN_GAMES_RANKED
+    """Every eligible holdout row ranked by ridge prediction (1, 2, 3... without gaps).
+
+    Games played travels with each holdout row through scoring, so the
+    eligibility rule needs no join back to the holdout table.
+    """
+    scored = scored_holdout(spark, tables_dir, RIDGE).where(F.col("gp") >= MIN_GAMES_RANKED)
+    eligible = scored.select(
+        "league", "season", "row_index", "player_additional", "player", "gp", "label", "prediction"
     )
-    eligible = keyed.join(attrs, ["league", "season", "row_index", "player_additional"])
     return rank_all(eligible, prediction_order()).select(
         "rank", "league", "season", "row_index", "player_additional", "player", "gp", "label", "prediction"
     )

@@ -66,3 +66,16 @@ def value_counts_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of every distinct value (null included) of each league measure."""
     long = unpivot_measures(clean_league(league_lines(spark, tables_dir)), [], LEAGUE_MEASURES)
     return value_counts(long, []).select("column_name", "value", F.col("n").cast("long"))
+
+
+def feature_profile_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact profile of the 38 model features and the label in every season of the feature table.
+
+    Shows how the inputs of the out-of-time models drift between the training
+    seasons and the holdout season.
+    """
+    from panelkit.plans.features import FEATURES, linked_features_from_tables
+
+    rows = linked_features_from_tables(spark, tables_dir)
+    long = unpivot_measures(rows, ["season"], FEATURES + ["label"])
+    return exact_profile(long, ["season"])

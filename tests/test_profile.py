@@ -99,7 +99,17 @@ def test_lower_median_with_coarse_sketch(spark):
     # A tiny sketch accuracy forces the band search and its fallback on skewed, tied data.
     rows = [(float(v),) for v in [5] * 40 + list(range(100)) + [1000] * 3]
     df = spark.createDataFrame(rows, "x double")
-    got = exact_profile(unpivot_measures(df, [], ["x"]), [], scale=None, accuracy=10).first()
+    got = exact_profile(unpivot_measures(df, [], ["x"]), [], scale=None, method="band", accuracy=10).first()
     values = sorted(r[0] for r in rows)
     assert got["median"] == values[math.ceil(len(values) / 2) - 1]
     assert got["n_modes"] == 1 and got["mode"] == "5.0"
+
+
+def test_band_method_equals_window_method(spark, sf001):
+    cleaned = clean_league(league_lines(spark, sf001))
+    long = unpivot_measures(cleaned, ["league"], LEAGUE_MEASURES)
+    a = exact_profile(long, ["league"], scale=None).toPandas().sort_values(["league", "column_name"])
+    b = exact_profile(long, ["league"], scale=None, method="band", accuracy=50).toPandas().sort_values(["league", "column_name"])
+    assert a["median"].tolist() == b["median"].tolist()
+    assert a["mode"].tolist() == b["mode"].tolist()
+    assert a["n_modes"].tolist() == b["n_modes"].tolist()
