@@ -220,26 +220,34 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stint_totals(lines: DataFrame) -> DataFrame:
-    """For ids with a season-total line: its games and minutes against the sum of the other lines."""
+    """For ids with a season-total line: its games and minutes against the sum of the other lines.
+
+    One aggregation per id (combined map-side, so an id with very many lines
+    costs no hot task): the chosen total line is the one with most games, the
+    other lines are the id's totals minus that line.
+    """
     body = drop_header_lines(current_lines(lines), "rk").dropDuplicates()
     typed = type_provider_lines(body, ["g", "mp"])
-    tot = keep_first(typed.where(F.col("tm") == "TOT"), PLAYER_KEYS, stint_preference()).select(
+    is_tot = F.col("tm") == "TOT"
+    preference = F.struct(
+        F.col("g").isNotNull(), F.coalesce(F.col("g"), F.lit(0.0)),
+        F.coalesce(F.col("mp"), F.lit(0.0)), F.col("rk"),
+    )
+    agg = typed.groupBy(*PLAYER_KEYS).agg(
+        F.max_by(F.struct(F.col("g").alias("g"), F.col("mp").alias("mp")), F.when(is_tot, preference)).alias("_tot"),
+        F.sum(F.coalesce("g", F.lit(0.0))).alias("_all_g"),
+        F.sum(F.coalesce("mp", F.lit(0.0))).alias("_all_mp"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.max(is_tot.cast("int")).alias("_has_tot"),
+    )
+    return agg.where(F.col("_has_tot") == 1).select(
         *PLAYER_KEYS,
-        F.col("g").alias("tot_games"),
-        F.col("mp").alias("tot_mp"),
-        F.col("rk").alias("_tot_rk"),
-        F.col("tm").alias("_tot_tm"),
-    )
-    joined = typed.join(tot, PLAYER_KEYS)
-    is_tot_line = (F.col("rk") == F.col("_tot_rk")) & (F.col("tm") == F.col("_tot_tm"))
-    other = ~is_tot_line
-    return joined.groupBy(*PLAYER_KEYS).agg(
-        F.first("tot_games").alias("tot_games"),
-        F.sum(F.when(other, F.coalesce("g", F.lit(0.0))).otherwise(0.0)).alias("stint_games"),
-        F.count(F.when(other, F.lit(1))).cast("long").alias("n_stints"),
-        F.first("tot_mp").alias("tot_mp"),
-        F.sum(F.when(other, F.coalesce("mp", F.lit(0.0))).otherwise(0.0)).alias("stint_mp"),
-    ).select(*PLAYER_KEYS, "tot_games", "stint_games", "n_stints", "tot_mp", "stint_mp")
+        F.col("_tot.g").alias("tot_games"),
+        (F.col("_all_g") - F.coalesce(F.col("_tot.g"), F.lit(0.0))).alias("stint_games"),
+        (F.col("_lines") - 1).cast("long").alias("n_stints"),
+        F.col("_tot.mp").alias("tot_mp"),
+        (F.col("_all_mp") - F.coalesce(F.col("_tot.mp"), F.lit(0.0))).alias("stint_mp"),
+    )
 
 
 def stint_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def provider_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_league_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows with no provider row of equal league, season and key (null keys included)."""
     a, b = cleaned_sources(spark, tables_dir)
-    return link(a, b.select(*LINK_KEYS), "left_anti").select(
+    return link(a, b.select(*LINK_KEYS).distinct(), "left_anti").select(
         "league", "season", "row_index", "player", "team", "gp"
     )
 
@@ -64,7 +64,7 @@ def unmatched_league_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_provider_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider rows with no league row of equal league, season and key (null keys included)."""
     a, b = cleaned_sources(spark, tables_dir)
-    return link(b, a.select(*LINK_KEYS), "left_anti").select(
+    return link(b, a.select(*LINK_KEYS).distinct(), "left_anti").select(
         "league", "season", "player_additional", "player", "tm", "g"
     )
 
