@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from panelkit.functions.numbers import round_half_up
 
 
+# Decimal type used to average measure values exactly (values carry at most ten decimals).
+EXACT_MEAN_TYPE = "decimal(30,10)"
+
+
 def unpivot_measures(df: DataFrame, group_cols: list[str], measures: list[str],
                      value_type: str = "double") -> DataFrame:
     """``(group..., column_name, value)`` with one row per input row and measure."""
@@ -134,8 +138,10 @@ def exact_profile(long: DataFrame, group_cols: list[str], mode_limit: int = 20,
     with the data.
     """
     keys = [*group_cols, "column_name"]
+    # The mean is taken in exact decimal arithmetic so that a mean lying on a rounding half
+    # (4.55) rounds the same way whatever order the partial sums were added in.
     stats = long.groupBy(*keys).agg(
-        F.avg("value").alias("mean"),
+        F.avg(F.col("value").cast(EXACT_MEAN_TYPE)).cast("double").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
     )
     counts = value_counts(long, group_cols, keep_null=False)
