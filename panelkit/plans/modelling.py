@@ -36,8 +36,9 @@ TOP_K = 20
 LEADERBOARD_COLUMNS = ["rank", "league", "player", "player_additional", "prediction", "label", "gp"]
 
 
-def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return linked_features_from_tables(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def feature_rows(spark: SparkSession, tables_dir: str, seasons=(*TRAIN_SEASONS, TEST_SEASON)) -> DataFrame:
+    """Feature rows of ``seasons`` (all seasons when None), persisted for the fits and the scoring."""
+    return linked_features_from_tables(spark, tables_dir, seasons).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def split(rows: DataFrame, train=TRAIN_SEASONS, test=TEST_SEASON) -> tuple[DataFrame, DataFrame]:
@@ -161,7 +162,7 @@ def rolling_season_backtest(spark: SparkSession, tables_dir: str, first: int = 2
     Per-season sufficient statistics come from one pass over the feature
     rows; the training statistics of every window are their running sums.
     """
-    rows = feature_rows(spark, tables_dir)
+    rows = feature_rows(spark, tables_dir, seasons=None)
     per_season = gram_statistics(rows, FEATURES, group_col="season")
     parts = []
     for s in range(first, last + 1):

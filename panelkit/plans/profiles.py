@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.profile import approx_profile, exact_profile, unpivot_measures, value_counts
+from panelkit.operators.snapshots import season_start_year
 from panelkit.plans.league import clean_league
 from panelkit.plans.provider import clean_provider
 from panelkit.sources.schemas import ADVANCED_MEASURES, LEAGUE_MEASURES
@@ -27,14 +28,20 @@ def league_profile_by_split(cleaned: DataFrame, value_type: str = "double") -> D
     return exact_profile(long, ["split"])
 
 
+def _split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw league lines of the split seasons only; snapshots are per season, so this is exact."""
+    year = season_start_year("season")
+    return league_lines(spark, tables_dir).where(year.isin([*TRAIN_SEASONS, TEST_SEASON]))
+
+
 def profile_league_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact statistics of the 21 league measures for the training and test seasons."""
-    return league_profile_by_split(clean_league(league_lines(spark, tables_dir)))
+    return league_profile_by_split(clean_league(_split_lines(spark, tables_dir)))
 
 
 def profile_league_float32(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``profile_league_by_split`` with each value first held as a 32-bit float."""
-    return league_profile_by_split(clean_league(league_lines(spark, tables_dir)), value_type="float")
+    return league_profile_by_split(clean_league(_split_lines(spark, tables_dir)), value_type="float")
 
 
 def profile_league_by_league_season(spark: SparkSession, tables_dir: str) -> DataFrame:
