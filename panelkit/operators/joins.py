@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup side (rows) that is shipped to every executor; above it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# The lookup sides here are narrow (a few short strings), so this keeps broadcasts near 20 MB.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

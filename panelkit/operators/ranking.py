@@ -42,7 +42,7 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Data
     )
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    offsets = broadcast_if_bounded(offsets.select("_part", "_first", "_offset"), 1_000_000)
+    offsets = broadcast_if_bounded(offsets.select("_part", "_first", "_offset"))
     ranked = sorted_df.join(offsets, "_part").withColumn(
         rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
