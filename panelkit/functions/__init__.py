@@ -8,7 +8,7 @@ from panelkit.functions.numbers import (
     round_half_up,
     flag_greater,
 )
-from panelkit.functions.text import contains_any, fold_accents, name_key, quote
+from panelkit.functions.text import contains_any, fold_accents, name_key, period_key, quote
 
 __all__ = [
     "contains_any",
@@ -19,6 +19,7 @@ __all__ = [
     "is_whole_number",
     "name_key",
     "parse_decimal",
+    "period_key",
     "quote",
     "round_half_up",
 ]

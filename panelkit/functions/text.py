@@ -78,3 +78,10 @@ def contains_any(c: Column | str, tokens: list[str], case_sensitive: bool = Fals
         cond = c.contains(t)
         hit = cond if hit is None else (hit | cond)
     return F.when(F.coalesce(hit, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
+
+
+def period_key(name: Column | str, period: Column | str, base: int = 2000) -> Column:
+    """``"<name> <period - base>"`` such as ``"ana vale 19"``; null when either part is null."""
+    n = _col(name)
+    p = _col(period)
+    return F.concat(n, F.lit(" "), (p - F.lit(base)).cast("string"))
