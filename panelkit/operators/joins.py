@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +11,14 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+    """A broadcast copy of ``df`` when it holds at most ``max_rows`` rows, else ``df`` itself.
 
-    The side is persisted first, so the counting job and the join read the
-    same computed rows. Beyond the bound the plain DataFrame is returned and
-    Spark plans a shuffle join (AQE may still switch strategy at run time).
+    At most ``max_rows + 1`` rows are fetched. Within the bound they become a
+    local relation that is broadcast as is (a broadcast ships the whole side
+    through the driver anyway), so the lookup is computed once and nothing
+    stays cached; beyond the bound Spark plans a shuffle join instead.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
