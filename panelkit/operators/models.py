@@ -24,7 +24,7 @@ expression, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -47,8 +47,8 @@ class ModelSpec:
     tol: float = 1e-6
 
 
-# The reference presets: "linear" and "ridge" carry the same L2 penalty and differ only
-# in an iteration cap that the closed-form solver does not use; lasso runs to convergence.
+# Presets: "linear" and "ridge" carry the same L2 penalty and differ only in an iteration
+# cap that the closed-form solution does not depend on; lasso runs to convergence.
 LINEAR = ModelSpec("linear", reg_param=0.01, elastic_net=0.0, max_iter=100)
 RIDGE = ModelSpec("ridge", reg_param=0.01, elastic_net=0.0, max_iter=10)
 LASSO = ModelSpec("lasso", reg_param=0.01, elastic_net=1.0, max_iter=10000, tol=1e-12)
@@ -62,7 +62,6 @@ class LinearFit:
     coefficients: list[float]
     n_train: int
     iterations: int = 0
-    extra: dict = field(default_factory=dict)
 
     def prediction(self) -> Column:
         """``intercept + sum(coefficient * feature)`` as a column expression."""
@@ -109,18 +108,14 @@ def fit_linear_mllib(train: DataFrame, features: list[str], spec: ModelSpec, lab
         solver="normal",
     )
     model = lr.fit(assembled)
-    summary_iters = 0
-    try:
-        summary_iters = int(model.summary.totalIterations)
-    except Exception:
-        summary_iters = 0
+    summary = model.summary
     return LinearFit(
         spec=spec,
         features=list(features),
         intercept=float(model.intercept),
         coefficients=[float(c) for c in model.coefficients.toArray()],
-        n_train=0,
-        iterations=summary_iters,
+        n_train=int(summary.numInstances),
+        iterations=int(summary.totalIterations),
     )
 
 
