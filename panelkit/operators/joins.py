@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+def local_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS):
+    """``(rows, local_df)`` when ``df`` has at most ``max_rows`` rows, else ``(None, df)``.
+
+    ``local_df`` is a local relation holding the fetched rows: it no longer
+    depends on the inputs of ``df`` and is never recomputed.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None, df
+    return rows, df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """A broadcast copy of ``df`` when it holds at most ``max_rows`` rows, else ``df`` itself.
 

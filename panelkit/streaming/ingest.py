@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.operators.joins import broadcast_if_bounded
+from panelkit.operators.joins import local_if_bounded
+from panelkit.operators.lineage import checkpointed
 from panelkit.plans.league import CLEAN_LEAGUE_COLUMNS, clean_league
 from panelkit.plans.provider import CLEAN_PROVIDER_COLUMNS, clean_provider
 from panelkit.sources.schemas import ADVANCED_LINE_SCHEMA, LEAGUE_LINE_SCHEMA, PERGAME_LINE_SCHEMA
@@ -56,9 +57,11 @@ class LeagueIngest:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.store.apply(batch)
-        if touched.limit(1).count() == 0:
+        rows, touched = local_if_bounded(touched)
+        if rows is not None and not rows:
             return
-        lines = self.store.lines().join(broadcast_if_bounded(touched), ["league", "season"], "left_semi")
+        keys = F.broadcast(touched) if rows is not None else touched
+        lines = self.store.lines().join(keys, ["league", "season"], "left_semi")
         _write_clean(clean_league(lines), self.table_path)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -93,11 +96,13 @@ class ProviderIngest:
         batch = batch.persist()
         t_adv = self.advanced.apply(batch.where(F.col("_kind") == "advanced"))
         t_pg = self.pergame.apply(batch.where(F.col("_kind") == "pergame"))
-        touched = t_adv.unionByName(t_pg).distinct().checkpoint()
+        rows, touched = local_if_bounded(t_adv.unionByName(t_pg).distinct())
         batch.unpersist()
-        if touched.limit(1).count() == 0:
+        if rows is not None and not rows:
             return
-        keys = broadcast_if_bounded(touched)
+        if rows is None:
+            touched = checkpointed(touched)
+        keys = F.broadcast(touched) if rows is not None else touched
         adv = self.advanced.lines().join(keys, ["league", "season"], "left_semi")
         pg = self.pergame.lines().join(keys, ["league", "season"], "left_semi")
         _write_clean(clean_provider(adv, pg), self.table_path)

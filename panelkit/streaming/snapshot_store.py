@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.operators.joins import broadcast_if_bounded
+from panelkit.operators.joins import local_if_bounded
+from panelkit.operators.lineage import checkpointed
 from panelkit.operators.snapshots import newest_files
 
 STORE_PARTITIONS = ["season", "league"]
@@ -70,18 +71,29 @@ class SnapshotStore:
             )
             .where(F.col("action").isNotNull())
             .select("league", "season", "source_file", "exported_at", "action")
-            .checkpoint()
         )
-        if decided.limit(1).count() == 0:
+        # One row per league-season of the batch: normally small enough to fetch once.
+        rows, decided = local_if_bounded(decided)
+        if rows is None:
+            decided = checkpointed(decided)
+            extends = decided.where(F.col("action") == "extend").limit(1).count() > 0
+        elif not rows:
             return decided.select("league", "season")
-        chosen = broadcast_if_bounded(decided)
+        else:
+            extends = any(r["action"] == "extend" for r in rows)
+        chosen = F.broadcast(decided) if rows is not None else decided
         from_batch = batch.join(chosen.select("league", "season", "source_file"), ["league", "season", "source_file"], "left_semi")
-        kept = self.lines().join(
-            chosen.where(F.col("action") == "extend").select("league", "season"), ["league", "season"], "left_semi"
-        )
-        rows = from_batch.unionByName(kept).dropDuplicates().checkpoint()
+        new_rows = from_batch
+        if extends:
+            kept = self.lines().join(
+                chosen.where(F.col("action") == "extend").select("league", "season"), ["league", "season"], "left_semi"
+            )
+            # The rewrite reads partitions it is about to replace, so cut the lineage first.
+            new_rows = checkpointed(from_batch.unionByName(kept).dropDuplicates())
+        else:
+            new_rows = new_rows.dropDuplicates()
         (
-            rows.write.mode("overwrite")
+            new_rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*STORE_PARTITIONS)
             .parquet(self.lines_path)
