@@ -38,4 +38,7 @@ def sf001(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    return os.path.join(data_root, "odd")
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no copy of the tables with nulls and repeated rows next to the scale folders")
+    return path

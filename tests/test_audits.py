@@ -12,6 +12,7 @@ T1, T2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 5, 1)
 
 
 def league_rows(spark, specs):
+    # Made-up export lines for the test.
     rows = []
     for file, idx, player, gp in specs:
         base = {c: None for c in LEAGUE_LINE_COLUMNS}
@@ -22,6 +23,7 @@ def league_rows(spark, specs):
 
 
 def adv_rows(spark, specs):
+    # Made-up provider lines for the test.
     rows = []
     for file, at, rk, pid, tm, g, mp, ws in specs:
         base = {c: None for c in ADVANCED_LINE_COLUMNS}

@@ -42,6 +42,7 @@ def test_clean_provider_matches_sql(spark, request, which):
 
 
 def test_keep_first_is_stable_under_repartitioning(spark):
+    # Made-up stints of made-up players.
     rows = [("L", 2019, "id1", g, tm, "1", "f") for g, tm in [(20.0, "AAA"), (70.0, "BBB"), (50.0, "CCC")]]
     rows += [("L", 2019, "id2", 30.0, "TOT", "2", "f"), ("L", 2019, "id2", 30.0, "AAA", "2", "f"),
              ("L", 2019, "id3", None, "ZZZ", "3", "f"), ("L", 2019, "id3", 5.0, "YYY", "3", "f")]

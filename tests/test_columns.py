@@ -31,6 +31,7 @@ def test_trim_string_columns_keeps_other_spaces(spark):
 
 
 def test_drop_overlap_left_wins(spark):
+    # Made-up rows.
     left = spark.createDataFrame([("k", 30.0)], "player string, AGE double")
     right = spark.createDataFrame([("k", 31.0, "SF", "BOS")], "player string, Age double, Pos string, Tm string")
     kept = drop_overlap(left, right, ["player"], also_drop=["tm"])

@@ -71,6 +71,7 @@ def test_frontcourt_flag(spark):
 
 
 def test_fold_accents_examples(spark):
+    # Made-up names.
     rows = [("Marić",), ("Đurišić",), ("Søren",), ("Straße",), (None,), ("Łukasz",)]
     got = col_values(spark, rows, "s string", fold_accents("s"))
     assert got == ["Maric", "Đurisic", "Søren", "Straße", None, "Łukasz"]
@@ -88,6 +89,7 @@ def test_fold_accents_matches_nfd_rule(spark):
 
 
 def test_name_key_links_spellings(spark):
+    # Made-up spellings of one made-up name.
     rows = [(" Éli Marić",), ("eli maric",), ("ELI MARIĆ  ",), ("Eli Maric ",)]
     got = col_values(spark, rows, "s string", name_key("s"))
     assert got[0] == got[1] == got[2] == "eli maric"
@@ -95,6 +97,7 @@ def test_name_key_links_spellings(spark):
 
 
 def test_name_key_idempotent(spark):
+    # Made-up names.
     rows = [(" Zøvo Selvo",), ("Jaßvojas Moganmařsel",), ("Quiñ Kelpa  ",), (None,)]
     df = spark.createDataFrame(rows, "s string").select(name_key("s").alias("k"))
     twice = [r[0] for r in df.select(name_key("k")).collect()]
