@@ -1,8 +1,6 @@
 import os
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import compare
 from panelkit.operators.dedup import keep_first

@@ -1,6 +1,5 @@
 import unicodedata
 
-import pytest
 from pyspark.sql import functions as F
 
 from panelkit.functions import (

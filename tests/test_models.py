@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators.evaluation import regression_metrics
-from panelkit.operators.models import LASSO, LINEAR, RIDGE, ModelSpec, fit_linear, fit_linear_mllib, gram_statistics, solve_linear
+from panelkit.operators.models import LASSO, LINEAR, RIDGE, ModelSpec, fit_linear, fit_linear_mllib, gram_statistics
 
 FEATURES = ["x1", "x2", "x3"]
 

@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from panelkit.operators.profile import approx_profile, exact_profile, unpivot_measures, value_counts
 from panelkit.plans.league import clean_league

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from panelkit.sources.schemas import LEAGUE_LINE_COLUMNS, LEAGUE_LINE_SCHEMA
 from panelkit.streaming.ingest import LeagueIngest, read_line_stream
