@@ -51,8 +51,15 @@ def type_league_lines(lines: DataFrame) -> DataFrame:
     ).select(*CLEAN_LEAGUE_COLUMNS)
 
 
-def clean_league(lines: DataFrame) -> DataFrame:
-    """One typed row per current league line, keyed by league, season and row_index."""
+def clean_league(lines: DataFrame, assume_current: bool = False) -> DataFrame:
+    """One typed row per current league line, keyed by league, season and row_index.
+
+    ``assume_current`` skips the snapshot selection for lines already known to
+    be the current, de-duplicated lines of their league-seasons (as a snapshot
+    store holds them); header lines are dropped either way.
+    """
+    if assume_current:
+        return type_league_lines(drop_header_lines(lines, "row_index"))
     return type_league_lines(current_league_lines(lines))
 
 

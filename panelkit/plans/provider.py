@@ -70,18 +70,18 @@ def attach_pergame(advanced: DataFrame, pergame: DataFrame) -> DataFrame:
     return advanced.join(pg, PLAYER_KEYS, "left")
 
 
-def clean_provider(advanced_raw: DataFrame, pergame_raw: DataFrame) -> DataFrame:
+def clean_provider(advanced_raw: DataFrame, pergame_raw: DataFrame, assume_current: bool = False) -> DataFrame:
     """One row per league, season and provider id from the current advanced and per-game lines.
 
     Only games (the preference key) is parsed before the per-id choice; the
-    other measures are parsed after it, on one line per id.
+    other measures are parsed after it, on one line per id. ``assume_current``
+    skips the snapshot selection for lines already known to be current.
     """
-    adv = one_line_per_player(type_provider_lines(current_provider_lines(advanced_raw), ["g"]))
+    select = (lambda df: drop_header_lines(df, "rk")) if assume_current else current_provider_lines
+    adv = one_line_per_player(type_provider_lines(select(advanced_raw), ["g"]))
     adv = type_provider_lines(adv, [m for m in ADVANCED_MEASURES if m != "g"])
     pg = one_line_per_player(
-        type_provider_lines(
-            current_provider_lines(pergame_raw).where(F.col("player_additional").isNotNull()), ["g"]
-        )
+        type_provider_lines(select(pergame_raw).where(F.col("player_additional").isNotNull()), ["g"])
     )
     pg = type_provider_lines(pg, PERGAME_CARRIED)
     joined = attach_pergame(adv, pg)

@@ -62,7 +62,7 @@ class LeagueIngest:
             return
         keys = F.broadcast(touched) if rows is not None else touched
         lines = self.store.lines().join(keys, ["league", "season"], "left_semi")
-        _write_clean(clean_league(lines), self.table_path)
+        _write_clean(clean_league(lines, assume_current=True), self.table_path)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
@@ -105,7 +105,7 @@ class ProviderIngest:
         keys = F.broadcast(touched) if rows is not None else touched
         adv = self.advanced.lines().join(keys, ["league", "season"], "left_semi")
         pg = self.pergame.lines().join(keys, ["league", "season"], "left_semi")
-        _write_clean(clean_provider(adv, pg), self.table_path)
+        _write_clean(clean_provider(adv, pg, assume_current=True), self.table_path)
 
     def start(self, advanced: DataFrame, pergame: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
