@@ -86,3 +86,13 @@ def feature_profile_by_season(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = linked_features_from_tables(spark, tables_dir)
     long = unpivot_measures(rows, ["season"], FEATURES + ["label"])
     return exact_profile(long, ["season"])
+
+
+def profile_provider_exact_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact mean, lower median, modes and standard deviation of the 23 advanced measures per season.
+
+    The exact counterpart of ``profile_provider_by_season``, with the league
+    profile's rounding and mode rules, so the two providers' profiles read alike.
+    """
+    long = unpivot_measures(_provider(spark, tables_dir), ["season"], ADVANCED_MEASURES)
+    return exact_profile(long, ["season"])
