@@ -14,8 +14,26 @@ from pyspark.sql import functions as F
 LINK_KEYS = ["league", "season", "player"]
 
 
-def link(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
-    """Equi-join on league, season and name key."""
+class AmbiguousKeyError(ValueError):
+    """A link key is held by more than one row on one side."""
+
+
+def link(a: DataFrame, b: DataFrame, how: str = "inner", require_unique_keys: bool = False) -> DataFrame:
+    """Equi-join on league, season and name key.
+
+    With ``require_unique_keys`` the link first checks (one aggregation per
+    side) that no non-null key is held by several rows on either side, and
+    raises ``AmbiguousKeyError`` instead of multiplying namesakes.
+    """
+    if require_unique_keys:
+        for side, df in (("left", a), ("right", b)):
+            repeated = key_counts(df, "n").where("n > 1")
+            example = repeated.limit(1).collect()
+            if example:
+                r = example[0]
+                raise AmbiguousKeyError(
+                    f"{side} side holds key ({r['league']}, {r['season']}, {r['player']!r}) {r['n']} times"
+                )
     return a.join(b, LINK_KEYS, how)
 
 

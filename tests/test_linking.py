@@ -40,3 +40,16 @@ def test_unambiguous_pairs_skip_namesakes(spark):
 def test_crosswalk(spark):
     a, b = frames(spark)
     assert [(r.league_team, r.provider_team, r.n_pairs) for r in crosswalk(a, b).collect()] == [("x", "xx", 1)]
+
+
+def test_link_multiplies_namesakes_or_refuses(spark):
+    import pytest
+    from panelkit.operators.link import AmbiguousKeyError, link
+
+    # Made-up namesakes: two rows with one key on each side.
+    a = spark.createDataFrame([("L", 2019, "ana", 1), ("L", 2019, "ana", 2)], "league string, season int, player string, row_index int")
+    b = spark.createDataFrame([("L", 2019, "ana", "p1"), ("L", 2019, "ana", "p2")], "league string, season int, player string, player_additional string")
+    assert link(a, b).count() == 4
+    with pytest.raises(AmbiguousKeyError, match="'ana'"):
+        link(a, b, require_unique_keys=True)
+    assert link(a.where("row_index = 1"), b.where("player_additional = 'p1'"), require_unique_keys=True).count() == 1

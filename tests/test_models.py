@@ -125,3 +125,13 @@ def test_grouped_statistics_add_up(data):
     total = grouped[0] + grouped[1]
     whole = gram_statistics(df, FEATURES)[None]
     assert total.n == whole.n and np.allclose(total.sxx, whole.sxx) and np.allclose(total.sxy, whole.sxy)
+
+
+def test_finite_rows_drop_bad_features_and_labels(spark):
+    from panelkit.operators.features import finite_rows
+
+    rows = [(1.0, 2.0, 1.0), (None, 2.0, 1.0), (float("nan"), 2.0, 1.0), (float("inf"), 2.0, 1.0),
+            (1.0, float("-inf"), 1.0), (1.0, 2.0, None), (3.0, 4.0, 2.0)]
+    df = spark.createDataFrame(rows, "x1 double, x2 double, label double")
+    kept = finite_rows(df, ["x1", "x2"]).collect()
+    assert [(r.x1, r.x2, r.label) for r in kept] == [(1.0, 2.0, 1.0), (3.0, 4.0, 2.0)]
