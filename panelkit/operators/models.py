@@ -200,18 +200,22 @@ def gram_statistics(df: DataFrame, features: list[str], label: str = "label",
     return out
 
 
-def _solve_penalised(C: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
-    """Minimise 1/2 B'CB - c'B + sum l1_j |B_j| + 1/2 sum l2_j B_j^2 (C positive semi-definite)."""
+def _solve_penalised(C: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> tuple[np.ndarray, int]:
+    """Minimise 1/2 B'CB - c'B + sum l1_j |B_j| + 1/2 sum l2_j B_j^2 (C positive semi-definite).
+
+    Returns the solution and the number of coordinate-descent sweeps used (0 for a closed form).
+    """
     p = len(c)
     A = C + np.diag(l2)
     if not np.any(l1 > 0):
         try:
-            return np.linalg.solve(A, c)
+            return np.linalg.solve(A, c), 0
         except np.linalg.LinAlgError:
-            return np.linalg.lstsq(A, c, rcond=None)[0]
+            return np.linalg.lstsq(A, c, rcond=None)[0], 0
     B = np.zeros(p)
     diag = np.diag(A).copy()
-    for _ in range(200000):
+    sweeps = 0
+    for sweeps in range(1, 200001):
         delta = 0.0
         for j in range(p):
             r = c[j] - A[j] @ B + diag[j] * B[j]
@@ -228,14 +232,14 @@ def _solve_penalised(C: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarra
         try:
             exact = np.linalg.solve(A[np.ix_(idx, idx)], c[idx] - l1[idx] * sign)
         except np.linalg.LinAlgError:
-            return B
+            return B, sweeps
         trial = np.zeros(p)
         trial[idx] = exact
         grad = c - A @ trial
         inactive = ~active
         if np.all(np.sign(exact) == sign) and np.all(np.abs(grad[inactive]) <= l1[inactive] * (1 + 1e-9) + 1e-15):
-            return trial
-    return B
+            return trial, sweeps
+    return B, sweeps
 
 
 def solve_linear(stats: GramStats, features: list[str], spec: ModelSpec) -> LinearFit:
@@ -249,16 +253,17 @@ def solve_linear(stats: GramStats, features: list[str], spec: ModelSpec) -> Line
     var_x = np.clip(np.diag(C), 0.0, None)
     live = var_x > 1e-12 * np.maximum(1.0, mx * mx)
     B = np.zeros(len(features))
+    sweeps = 0
     if live.any() and s_y > 0:
         idx = np.where(live)[0]
         Cl, cl, vl = C[np.ix_(idx, idx)], c[idx], var_x[idx]
         lam, alpha = spec.reg_param, spec.elastic_net
         l1 = alpha * lam * np.sqrt(vl)
         l2 = (1.0 - alpha) * lam / s_y * vl
-        B[idx] = _solve_penalised(Cl, cl, l1, l2)
+        B[idx], sweeps = _solve_penalised(Cl, cl, l1, l2)
     intercept = my - float(B @ mx)
     return LinearFit(spec=spec, features=list(features), intercept=float(intercept),
-                     coefficients=[float(v) for v in B], n_train=int(n))
+                     coefficients=[float(v) for v in B], n_train=int(n), iterations=sweeps)
 
 
 def fit_linear(train: DataFrame, features: list[str], spec: ModelSpec, label: str = "label") -> LinearFit:

@@ -135,3 +135,9 @@ def test_finite_rows_drop_bad_features_and_labels(spark):
     df = spark.createDataFrame(rows, "x1 double, x2 double, label double")
     kept = finite_rows(df, ["x1", "x2"]).collect()
     assert [(r.x1, r.x2, r.label) for r in kept] == [(1.0, 2.0, 1.0), (3.0, 4.0, 2.0)]
+
+
+def test_lasso_reports_sweeps(data):
+    df, _, _ = data
+    assert fit_linear(df, FEATURES, LASSO).iterations > 0
+    assert fit_linear(df, FEATURES, RIDGE).iterations == 0
