@@ -69,6 +69,11 @@ def name_key(c: Column | str) -> Column:
 
 def contains_any(c: Column | str, tokens: list[str], case_sensitive: bool = False) -> Column:
     """1 when the text contains any token, else 0 (null text gives 0)."""
+    if isinstance(c, str) and all("'" not in t and "\\" not in t for t in tokens):
+        text = f"upper({quote(c)})" if not case_sensitive else quote(c)
+        wanted = [t.upper() for t in tokens] if not case_sensitive else tokens
+        tests = " OR ".join(f"contains({text}, '{t}')" for t in wanted)
+        return F.expr(f"CASE WHEN coalesce({tests}, false) THEN 1 ELSE 0 END")
     c = _col(c)
     if not case_sensitive:
         c = F.upper(c)

@@ -52,10 +52,10 @@ def current_provider_lines(lines: DataFrame) -> DataFrame:
     return drop_header_lines(current_lines(lines), "rk")
 
 
-def type_provider_lines(lines: DataFrame, measures: list[str]) -> DataFrame:
-    """Season as int (if still text) and ``measures`` as doubles; other columns kept as they are."""
+def type_provider_lines(lines: DataFrame, measures: list[str], season_text: bool = True) -> DataFrame:
+    """``measures`` as doubles and, while it is still text, season as its start year."""
     typed = {m: parse_decimal(m) for m in measures}
-    if dict(lines.dtypes).get("season") == "string":
+    if season_text:
         typed["season"] = season_start_year("season")
     return lines.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in lines.columns])
 
@@ -79,11 +79,11 @@ def clean_provider(advanced_raw: DataFrame, pergame_raw: DataFrame, assume_curre
     """
     select = (lambda df: drop_header_lines(df, "rk")) if assume_current else current_provider_lines
     adv = one_line_per_player(type_provider_lines(select(advanced_raw), ["g"]))
-    adv = type_provider_lines(adv, [m for m in ADVANCED_MEASURES if m != "g"])
+    adv = type_provider_lines(adv, [m for m in ADVANCED_MEASURES if m != "g"], season_text=False)
     pg = one_line_per_player(
         type_provider_lines(select(pergame_raw).where(F.col("player_additional").isNotNull()), ["g"])
     )
-    pg = type_provider_lines(pg, PERGAME_CARRIED)
+    pg = type_provider_lines(pg, PERGAME_CARRIED, season_text=False)
     joined = attach_pergame(adv, pg)
     return joined.withColumns(
         {
