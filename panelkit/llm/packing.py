@@ -12,12 +12,16 @@ one bin of tokens per class.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,45 +36,67 @@ PIECE_COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id"
 
 
 class WordTokenizer:
-    """Token ids of texts, with the ids of each space-separated word computed once.
+    """Token ids of many texts at once, with the ids of each distinct word computed once.
 
-    The tokenizer drops white space and never joins characters across it, so the
-    ids of a text are those of its words in a row. The cache starts anew once its
-    words hold ``max_chars`` characters.
+    It serves tokenizers that lower-case texts, drop white space and split letters from
+    other characters. The ids of a text are then those of its words in a row, and
+    those of a word are the ids of its letters and of the punctuation after them.
+    The cache of such parts starts anew once it holds ``max_parts``.
     """
 
-    def __init__(self, path: str, max_chars: int = 3_000_000):
+    PUNCTUATION = string.punctuation.replace("'", "")
+
+    def __init__(self, path: str, max_parts: int = 1_000_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.max_chars = Tokenizer.from_file(path), max_chars
+        self.tokenizer, self.max_parts = Tokenizer.from_file(path), max_parts
         self._clear()
 
     def _clear(self) -> None:
-        self.chars, self.codes = 0, {}
-        self.ids, self.starts, self.lengths = (np.empty(0, t) for t in (np.uint32, np.int64, np.int64))
-
-    def _learn(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-        self.chars += sum(map(len, words))
+        self.codes: dict[str, int] = {}
+        self.ids, self.starts, self.lengths = array("I"), array("q"), array("q")
+
+    def _part_codes(self, parts: pa.Array) -> np.ndarray:
+        """The number of each part; new parts are tokenized."""
+        encoded = parts.dictionary_encode()
+        distinct = encoded.dictionary.to_pylist()
+        codes, tokenize = self.codes, self.tokenizer.model.tokenize
+        for part in distinct:
+            if part not in codes:
+                if part.isalpha() and part.isascii():  # only the vocabulary model has work to do
+                    ids = [token.id for token in tokenize(part.lower())]
+                else:
+                    ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+                codes[part] = len(codes)
+                self.starts.append(len(self.ids))
+                self.lengths.append(len(ids))
+                self.ids.extend(ids)
+        numbers = np.fromiter(map(codes.__getitem__, distinct), np.int64, len(distinct))
+        return numbers[encoded.indices.to_numpy()]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self.chars > self.max_chars:
+        if len(self.codes) > self.max_parts:
             self._clear()
-        rows = [text.replace("\n", " ").split(" ") for text in texts]
-        if new := list(set().union(*rows).difference(self.codes)):
-            self._learn(new)
-        out = []
-        for words in rows:
-            at = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-            lengths = self.lengths[at]
-            ends = np.cumsum(lengths)
-            out.append(self.ids[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1])])
-        return out
+        rows = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = rows.flatten().dictionary_encode()
+        distinct = words.dictionary
+        letters = pc.utf8_rtrim(distinct, self.PUNCTUATION)
+        plain = pc.utf8_is_alpha(letters)
+        after = pc.if_else(plain, pc.replace_substring_regex(distinct, r"^\pL+", ""), "")
+        parts = np.stack([self._part_codes(pc.if_else(plain, letters, distinct)), self._part_codes(after)], axis=1)
+        parts = parts[words.indices.to_numpy()].ravel()
+        ids, starts, lengths = (np.array(x) for x in (self.ids, self.starts, self.lengths))
+        lengths = lengths[parts]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = ids[np.repeat(starts[parts] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return np.split(ids, ends[2 * np.cumsum(pc.list_value_length(rows).to_numpy())[:-1]])
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which serves all its tasks."""
+    return WordTokenizer(path)
 
 
 class HarmonicPacker:
@@ -148,7 +174,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), HarmonicPacker(capacity)
+        tokenizer, packer = word_tokenizer(tokenizer_path), HarmonicPacker(capacity)
         sequences = count(TaskContext.get().partitionId() << 40)
 
         def rows(bins: list[list]) -> pa.RecordBatch:
