@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.columns import unused
 from panelkit.llm.labelled import labelled_texts
 from panelkit.llm.storage import written
 from panelkit.sources.tables import read_table
@@ -158,25 +159,23 @@ def quality_posteriors(
     weights, intercept = fit_quality(docs, labels, id_col, text_col, label_col)
     site = {name: F.coalesce(F.expr(x).cast("string"), F.lit("")) for name, x in (("host", host), ("path", path))}
     evidence = add_evidence(docs.select(text_col, *(x.alias(name) for name, x in site.items())), weights, intercept, text_col)
+    place, prior = unused(docs, "site"), unused(docs, "site_prior")
     priors = site_priors(evidence.select("host", "path", "p_text")).select(
-        F.struct("host", "path").alias("_site"), F.struct("n", "s", "mean", "strength", "overall").alias("_prior")
+        F.struct("host", "path").alias(place), F.struct("n", "s", "mean", "strength", "overall").alias(prior)
     )
+    known = {name: F.col(f"{prior}.{name}") for name in ("n", "s", "mean", "strength", "overall")}
+    others = (known["s"] - F.col("p_text") + known["strength"] * known["mean"]) / (known["n"] - 1 + known["strength"])
 
     def logit(p):
         return F.log(p / (1 - p))
 
-    others = (F.col("_prior.s") - F.col("p_text") + F.col("_prior.strength") * F.col("_prior.mean")) / (
-        F.col("_prior.n") - 1 + F.col("_prior.strength")
-    )
-    scored = add_evidence(docs, weights, intercept, text_col).withColumn("_site", F.struct(*(x.alias(n) for n, x in site.items())))
+    log_odds = logit(F.col("p_text")) + logit(F.col("p_site")) - logit(known["overall"])
     return (
-        scored.join(priors, "_site")
+        add_evidence(docs.withColumn(place, F.struct(*(x.alias(name) for name, x in site.items()))), weights, intercept, text_col)
+        .join(priors, place)
         .withColumn("p_site", F.least(F.greatest(others, F.lit(1e-4)), F.lit(1 - 1e-4)))
-        .withColumn(
-            "posterior",
-            1 / (1 + F.exp(-(logit(F.col("p_text")) + logit(F.col("p_site")) - logit(F.col("_prior.overall"))))),
-        )
-        .drop("_site", "_prior")
+        .withColumn("posterior", 1 / (1 + F.exp(-log_odds)))
+        .drop(place, prior)
     )
 
 
