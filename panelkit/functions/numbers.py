@@ -25,10 +25,6 @@ DECIMAL_NUMERAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 WHOLE_NUMBER = "^[0-9]+$"
 
 
-def _sql(c: Column | str) -> Column | str:
-    return quote(c) if isinstance(c, str) else c
-
-
 def is_decimal_numeral(c: Column | str) -> Column:
     """True when the text parses as a number; null when the text is null."""
     if isinstance(c, str):

@@ -1,21 +1,19 @@
-"""Cutting lineage with reliable checkpoints."""
+"""Intermediate tables on shared storage."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from panelkit.sources.workspace import new_work_dir
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint directory and return a DataFrame that reads it back.
 
-    The rows are persisted while the checkpoint is written, so the plan runs
-    once (an unpersisted checkpoint would compute it twice); the cache is
-    released as soon as the checkpoint files exist. The result no longer
-    depends on its inputs, so it survives executor loss and may be read while
-    those inputs are being overwritten.
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint directory and read it back.
+
+    The result no longer depends on its inputs or on executors that may be
+    lost, each reader takes only the columns it needs, and its real size is
+    known when later joins are planned.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    result = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return result
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

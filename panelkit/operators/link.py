@@ -45,9 +45,13 @@ def key_counts(df: DataFrame, name: str) -> DataFrame:
 def unambiguous_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
     """Pairs whose key is held by exactly one row on each side.
 
-    Keys are counted first and the unique ones semi-joined back, so a name
-    shared by many rows never fans out into its pairs.
+    Each side is grouped once and only groups of one row go on to the join, so
+    a name shared by many rows never fans out into its pairs.
     """
-    unique_a = key_counts(a, "n").where("n = 1").drop("n")
-    unique_b = key_counts(b, "n").where("n = 1").drop("n")
-    return link(a.join(unique_a, LINK_KEYS, "left_semi"), b.join(unique_b, LINK_KEYS, "left_semi"))
+
+    def single(df: DataFrame) -> DataFrame:
+        others = [c for c in df.columns if c not in LINK_KEYS]
+        grouped = df.where(F.col("player").isNotNull()).groupBy(*LINK_KEYS)
+        return grouped.agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in others]).where("_rows = 1").drop("_rows")
+
+    return link(single(a), single(b))

@@ -8,25 +8,16 @@ and standardised features:
 * ridge: ``(1/2n) sum (y - b - x.B)^2 + (L / (2 s_y)) sum_j s_j^2 B_j^2``
 * lasso: ``(1/2n) sum (y - b - x.B)^2 + L sum_j s_j |B_j|``
 
-Both depend on the data only through the sufficient statistics ``n``,
-``sum x``, ``sum y``, ``sum y^2``, ``sum x x'`` and ``sum x y``. One Spark
-aggregation computes them (optionally per group, e.g. per season) with
-map-side combining, so a job that needs many fits (several penalties,
-several training windows) reads the data once. The driver then solves a
-system the size of the feature list: ridge in closed form, lasso by
-coordinate descent finished with an exact solve on the active set. Only
-these statistics and the coefficients ever reach the driver.
-
-``fit_linear_mllib`` runs the same fit through MLlib; the tests use it as an
-independent check. Scoring rebuilds the prediction as a native column
-expression, so it runs inside whole-stage code generation.
+MLlib's normal-equation solver gathers the cross-products of the features in
+one pass and solves a system the size of the feature list. Scoring rebuilds the
+prediction as a native column expression, so it runs inside whole-stage code
+generation and any number of models can score one scan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +39,7 @@ class ModelSpec:
 
 
 # Presets: "linear" and "ridge" carry the same L2 penalty and differ only in an iteration
-# cap that the closed-form solution does not depend on; lasso runs to convergence.
+# cap that the closed-form solution does not depend on; lasso runs until it converges.
 LINEAR = ModelSpec("linear", reg_param=0.01, elastic_net=0.0, max_iter=100)
 RIDGE = ModelSpec("ridge", reg_param=0.01, elastic_net=0.0, max_iter=10)
 LASSO = ModelSpec("lasso", reg_param=0.01, elastic_net=1.0, max_iter=10000, tol=1e-12)
@@ -60,7 +51,6 @@ class LinearFit:
     features: list[str]
     intercept: float
     coefficients: list[float]
-    n_train: int
     iterations: int = 0
 
     def prediction(self) -> Column:
@@ -91,31 +81,24 @@ COEFFICIENT_SCHEMA = T.StructType(
 )
 
 
-def fit_linear_mllib(train: DataFrame, features: list[str], spec: ModelSpec, label: str = "label") -> LinearFit:
-    """Fit one penalised linear model with MLlib's normal-equation solver."""
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        train.select(*features, label)
-    )
-    lr = LinearRegression(
+def fit_linear(train: DataFrame, features: list[str], spec: ModelSpec, label: str = "label") -> LinearFit:
+    """Fit one penalised linear model on ``train``."""
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(train.select(*features, label))
+    model = LinearRegression(
         featuresCol="_features",
         labelCol=label,
         regParam=spec.reg_param,
         elasticNetParam=spec.elastic_net,
         maxIter=spec.max_iter,
         tol=spec.tol,
-        fitIntercept=True,
-        standardization=True,
         solver="normal",
-    )
-    model = lr.fit(assembled)
-    summary = model.summary
+    ).fit(assembled)
     return LinearFit(
         spec=spec,
         features=list(features),
         intercept=float(model.intercept),
         coefficients=[float(c) for c in model.coefficients.toArray()],
-        n_train=int(summary.numInstances),
-        iterations=int(summary.totalIterations),
+        iterations=int(model.summary.totalIterations),
     )
 
 
@@ -123,152 +106,3 @@ def coefficient_table(spark: SparkSession, fits: list[LinearFit]) -> DataFrame:
     """``(model, feature, ordinal, coefficient)`` with the intercept as ordinal 0."""
     rows = [r for fit in fits for r in fit.coefficient_rows()]
     return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
-
-
-@dataclass
-class GramStats:
-    """Sufficient statistics of a linear least-squares problem."""
-
-    n: float
-    sx: np.ndarray
-    sy: float
-    syy: float
-    sxx: np.ndarray
-    sxy: np.ndarray
-
-    def __add__(self, other: "GramStats") -> "GramStats":
-        return GramStats(self.n + other.n, self.sx + other.sx, self.sy + other.sy,
-                         self.syy + other.syy, self.sxx + other.sxx, self.sxy + other.sxy)
-
-
-def gram_statistics(df: DataFrame, features: list[str], label: str = "label",
-                    group_col: str | None = None) -> dict:
-    """Sufficient statistics per value of an integral ``group_col`` (key ``None`` without one).
-
-    Each Arrow batch of each partition is reduced with NumPy to one row per
-    group holding ``n``, the column sums and the upper triangle of the
-    cross-product matrix of ``[features..., label]``. Those partial vectors
-    are summed position by position in Spark (a shuffle of a few thousand
-    numbers per task), and only the per-group totals reach the driver.
-    """
-    import pandas as pd
-
-    cols = list(features) + [label]
-    k = len(cols)
-    tri = np.triu_indices(k)
-
-    def partial(batches):
-        for pdf in batches:
-            groups = pdf.groupby("_grp", sort=False) if group_col else [(None, pdf)]
-            keys, vectors = [], []
-            for key, part in groups:
-                Z = part[cols].to_numpy(dtype=float)
-                vectors.append(np.concatenate([[len(Z)], Z.sum(axis=0), (Z.T @ Z)[tri]]))
-                keys.append(None if key is None else int(key))
-            if vectors:
-                yield pd.DataFrame({"_grp": keys, "_stats": vectors})
-
-    src = df.select(
-        (F.col(group_col).cast("long") if group_col else F.lit(None).cast("long")).alias("_grp"),
-        *[F.col(quote(c)).cast("double").alias(c) for c in cols],
-    )
-    partials = src.mapInPandas(partial, "_grp long, _stats array<double>")
-    totals = (
-        partials.select("_grp", F.posexplode("_stats").alias("_pos", "_v"))
-        .groupBy("_grp", "_pos")
-        .agg(F.sum("_v").alias("_v"))
-        .collect()
-    )
-    size = 1 + k + len(tri[0])
-    vectors = {}
-    for r in totals:
-        vectors.setdefault(r["_grp"], np.zeros(size))[r["_pos"]] = r["_v"]
-    out = {}
-    p = len(features)
-    for key, v in vectors.items():
-        n = v[0]
-        if n <= 0:
-            continue
-        sums = v[1:1 + k]
-        cross = np.zeros((k, k))
-        cross[tri] = v[1 + k:]
-        cross = cross + cross.T - np.diag(np.diag(cross))
-        out[key] = GramStats(
-            n=float(n), sx=sums[:p].copy(), sy=float(sums[p]), syy=float(cross[p, p]),
-            sxx=cross[:p, :p].copy(), sxy=cross[:p, p].copy(),
-        )
-    return out
-
-
-def _solve_penalised(C: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> tuple[np.ndarray, int]:
-    """Minimise 1/2 B'CB - c'B + sum l1_j |B_j| + 1/2 sum l2_j B_j^2 (C positive semi-definite).
-
-    Returns the solution and the number of coordinate-descent sweeps used (0 for a closed form).
-    """
-    p = len(c)
-    A = C + np.diag(l2)
-    if not np.any(l1 > 0):
-        try:
-            return np.linalg.solve(A, c), 0
-        except np.linalg.LinAlgError:
-            return np.linalg.lstsq(A, c, rcond=None)[0], 0
-    B = np.zeros(p)
-    diag = np.diag(A).copy()
-    sweeps = 0
-    for sweeps in range(1, 200001):
-        delta = 0.0
-        for j in range(p):
-            r = c[j] - A[j] @ B + diag[j] * B[j]
-            new = np.sign(r) * max(abs(r) - l1[j], 0.0) / diag[j]
-            delta = max(delta, abs(new - B[j]))
-            B[j] = new
-        if delta <= 1e-12 * (1.0 + np.max(np.abs(B))):
-            break
-    active = np.abs(B) > 0
-    if active.any():
-        # Exact finish: with the active set and signs fixed, the optimum solves a linear system.
-        idx = np.where(active)[0]
-        sign = np.sign(B[idx])
-        try:
-            exact = np.linalg.solve(A[np.ix_(idx, idx)], c[idx] - l1[idx] * sign)
-        except np.linalg.LinAlgError:
-            return B, sweeps
-        trial = np.zeros(p)
-        trial[idx] = exact
-        grad = c - A @ trial
-        inactive = ~active
-        if np.all(np.sign(exact) == sign) and np.all(np.abs(grad[inactive]) <= l1[inactive] * (1 + 1e-9) + 1e-15):
-            return trial, sweeps
-    return B, sweeps
-
-
-def solve_linear(stats: GramStats, features: list[str], spec: ModelSpec) -> LinearFit:
-    """Solve the penalised problem of ``spec`` from sufficient statistics."""
-    n = stats.n
-    mx, my = stats.sx / n, stats.sy / n
-    C = stats.sxx / n - np.outer(mx, mx)
-    c = stats.sxy / n - mx * my
-    var_y = max(stats.syy / n - my * my, 0.0)
-    s_y = np.sqrt(var_y)
-    var_x = np.clip(np.diag(C), 0.0, None)
-    live = var_x > 1e-12 * np.maximum(1.0, mx * mx)
-    B = np.zeros(len(features))
-    sweeps = 0
-    if live.any() and s_y > 0:
-        idx = np.where(live)[0]
-        Cl, cl, vl = C[np.ix_(idx, idx)], c[idx], var_x[idx]
-        lam, alpha = spec.reg_param, spec.elastic_net
-        l1 = alpha * lam * np.sqrt(vl)
-        l2 = (1.0 - alpha) * lam / s_y * vl
-        B[idx], sweeps = _solve_penalised(Cl, cl, l1, l2)
-    intercept = my - float(B @ mx)
-    return LinearFit(spec=spec, features=list(features), intercept=float(intercept),
-                     coefficients=[float(v) for v in B], n_train=int(n), iterations=sweeps)
-
-
-def fit_linear(train: DataFrame, features: list[str], spec: ModelSpec, label: str = "label") -> LinearFit:
-    """Fit one penalised linear model on ``train`` (one aggregation job)."""
-    stats = gram_statistics(train, features, label).get(None)
-    if stats is None:
-        raise ValueError("no training rows")
-    return solve_linear(stats, features, spec)

@@ -11,16 +11,27 @@ Only the smallest few modes are ever collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import round_half_up
 
 
-# Decimal type used to average measure values exactly (values carry at most ten decimals).
+# Decimal type used to average measure values exactly, where it holds all of them unchanged.
 EXACT_MEAN_TYPE = "decimal(30,10)"
 
 
+def exact_mean(value: Column) -> Column:
+    """The mean in decimal arithmetic if every value survives the cast, else the mean of the doubles.
+
+    A mean that lies on a rounding half (4.55) then rounds the same way whatever
+    order the partial sums were added in, and very large or small values keep theirs.
+    """
+    exact = value.try_cast(EXACT_MEAN_TYPE)
+    survives = F.coalesce(exact.cast("double") == value, value.isNull())
+    return F.when(F.bool_and(survives), F.avg(exact).cast("double")).otherwise(F.avg(value))
+
+
 def unpivot_measures(df: DataFrame, group_cols: list[str], measures: list[str],
                      value_type: str = "double") -> DataFrame:
     """``(group..., column_name, value)`` with one row per input row and measure."""
@@ -138,10 +149,8 @@ def exact_profile(long: DataFrame, group_cols: list[str], mode_limit: int = 20,
     with the data.
     """
     keys = [*group_cols, "column_name"]
-    # The mean is taken in exact decimal arithmetic so that a mean lying on a rounding half
-    # (4.55) rounds the same way whatever order the partial sums were added in.
     stats = long.groupBy(*keys).agg(
-        F.avg(F.col("value").cast(EXACT_MEAN_TYPE)).cast("double").alias("mean"),
+        exact_mean(F.col("value")).alias("mean"),
         F.stddev_samp("value").alias("stddev"),
     )
     counts = value_counts(long, group_cols, keep_null=False)

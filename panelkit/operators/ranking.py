@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import broadcast_if_bounded
+from panelkit.operators.lineage import written
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
@@ -30,20 +29,17 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], k: int, order: list[Co
 def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row 1, 2, 3... under a total ``order`` without a single-task window.
 
-    The rows are range-partitioned and sorted by Spark, each row gets its
-    position inside its sorted partition, and the per-partition row counts
-    (one row per partition) give each partition's offset.
+    The rows are range-partitioned and sorted by Spark and written with their
+    partition and their position in it; the per-partition row counts (one row
+    per partition) then give each partition's offset.
     """
-    sorted_df = df.orderBy(*order).withColumns(
+    numbered = df.orderBy(*order).withColumns(
         {"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = sorted_df.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
-    )
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    offsets = broadcast_if_bounded(offsets.select("_part", "_first", "_offset"))
-    ranked = sorted_df.join(offsets, "_part").withColumn(
-        rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
+    numbered = written(numbered, "sorted_rows")
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    rank = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
+    ranked = numbered.join(offsets, "_part").withColumn(rank_col, rank.cast("int"))
     return ranked.drop("_part", "_pos", "_first", "_offset")

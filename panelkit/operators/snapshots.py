@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import is_whole_number
-from panelkit.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 
 SNAPSHOT_KEYS = ("league", "season")
 
@@ -41,20 +40,13 @@ def newest_files(lines: DataFrame, group_cols=SNAPSHOT_KEYS) -> DataFrame:
     )
 
 
-def current_lines(
-    lines: DataFrame,
-    group_cols=SNAPSHOT_KEYS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def current_lines(lines: DataFrame, group_cols=SNAPSHOT_KEYS) -> DataFrame:
     """Keep only the lines of each group's current file.
 
-    The list of current files has one row per group; it is broadcast when
-    its size is within bounds, which turns the selection into a map-side
-    filter with no shuffle of the lines themselves.
+    The list of current files has one row per group. Spark broadcasts it if it
+    is small, and splits the lines of a hot file over several tasks otherwise.
     """
-    current = broadcast_if_bounded(
-        newest_files(lines, group_cols).select(*group_cols, "source_file"), max_broadcast_rows
-    )
+    current = newest_files(lines, group_cols).select(*group_cols, "source_file")
     return lines.join(current, [*group_cols, "source_file"], "left_semi")
 
 
@@ -66,3 +58,17 @@ def drop_header_lines(lines: DataFrame, line_number_col: str) -> DataFrame:
 def season_start_year(c: str = "season"):
     """Season text (``2019-20`` or ``2019``) to its starting year as int."""
     return F.substring(F.col(c), 1, 4).try_cast("int")
+
+
+def in_seasons(lines: DataFrame, seasons) -> DataFrame:
+    """Raw lines of the given season start years (all lines when ``seasons`` is None).
+
+    Snapshots are chosen per league-season, so filtering raw lines by season
+    before cleaning gives the same rows for those seasons and less work. The
+    bounds compare the season's own text, which lets the Parquet scan skip data.
+    """
+    if seasons is None:
+        return lines
+    seasons = sorted(set(seasons))
+    bounds = (F.col("season") >= str(seasons[0])) & (F.col("season") < str(seasons[-1] + 1))
+    return lines.where(bounds & season_start_year("season").isin(seasons))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import is_decimal_numeral, is_whole_number, parse_decimal
 from panelkit.operators.dedup import keep_first
-from panelkit.operators.joins import broadcast_if_bounded
 from panelkit.operators.snapshots import current_lines, drop_header_lines, season_start_year
+from panelkit.plans.league import clean_league, write_partitioned
 from panelkit.plans.provider import PLAYER_KEYS, stint_preference, type_provider_lines
 from panelkit.sources.schemas import (
     ADVANCED_MEASURES,
@@ -19,7 +19,7 @@ from panelkit.sources.schemas import (
     PERGAME_MEASURES,
 )
 from panelkit.sources.tables import read_table
-from panelkit.sources.workspace import new_work_dir
+from panelkit.sources.workspace import work_dir
 
 RAW_TABLES = ["league_players", "ref_advanced", "ref_pergame"]
 STATS_COLUMNS = {
@@ -155,11 +155,16 @@ def split_bad_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write league lines that cannot be cleaned to a quarantine table and return it."""
-    bad, _good = split_bad_lines(read_table(spark, tables_dir, "league_players"))
-    path = new_work_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("source_file", "row_index", "reason")
+    """Write league lines that cannot be cleaned to a quarantine table and return it.
+
+    Only the other lines go on to cleaning; their cleaned table is written next
+    to the quarantine. Later runs replace both.
+    """
+    bad, good = split_bad_lines(read_table(spark, tables_dir, "league_players"))
+    quarantine = work_dir(spark, "quarantine", tables_dir)
+    bad.write.mode("overwrite").parquet(quarantine)
+    write_partitioned(clean_league(good), work_dir(spark, "clean_good_lines", tables_dir))
+    return spark.read.parquet(quarantine).select("source_file", "row_index", "reason")
 
 
 def last_two_snapshots(lines: DataFrame) -> DataFrame:
@@ -186,7 +191,6 @@ def snapshot_diff(lines: DataFrame) -> DataFrame:
     ).unionByName(
         pairs.select("league", "season", F.col("previous_file").alias("source_file"), F.lit("prev").alias("_side"))
     )
-    chosen = broadcast_if_bounded(chosen)
     body = drop_header_lines(lines, "rk").join(chosen, ["league", "season", "source_file"])
     one = keep_first(type_provider_lines(body, ADVANCED_MEASURES), [*PLAYER_KEYS, "_side"], stint_preference())
     cur = one.where("_side = 'cur'").select(
@@ -205,9 +209,7 @@ def snapshot_diff(lines: DataFrame) -> DataFrame:
         .when(~in_cur & in_prev, F.lit("removed"))
         .when(differs, F.lit("changed"))
     )
-    files = broadcast_if_bounded(
-        pairs.select("league", season_start_year("season").alias("season"), "previous_file", "current_file")
-    )
+    files = pairs.select("league", season_start_year("season").alias("season"), "previous_file", "current_file")
     out = both.withColumn("change", change).where(F.col("change").isNotNull())
     return out.join(files, ["league", "season"]).select(
         "league", "season", "player_additional", "change", "previous_file", "current_file"

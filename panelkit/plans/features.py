@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.features import finite_rows
 from panelkit.operators.link import link
-from panelkit.operators.snapshots import season_start_year
+from panelkit.operators.snapshots import in_seasons
 from panelkit.plans.league import clean_league, read_partitioned, write_partitioned
 from panelkit.plans.provider import clean_provider
 from panelkit.sources.tables import advanced_lines, league_lines, pergame_lines
@@ -50,20 +50,9 @@ def linked_features(league_clean: DataFrame, provider_clean: DataFrame, min_game
     return finite_rows(link(a, b), FEATURES).select(*ID_COLUMNS, *FEATURES, "label")
 
 
-def in_seasons(lines: DataFrame, seasons) -> DataFrame:
-    """Raw lines of the given season start years (all lines when ``seasons`` is None).
-
-    Snapshots are chosen per league-season, so filtering raw lines by season
-    before cleaning gives the same rows for those seasons and less work.
-    """
-    if seasons is None:
-        return lines
-    return lines.where(season_start_year("season").isin(sorted(set(seasons))))
-
-
 def linked_features_from_tables(spark: SparkSession, tables_dir: str, seasons=None) -> DataFrame:
     return linked_features(
-        clean_league(in_seasons(league_lines(spark, tables_dir), seasons)),
+        clean_league(in_seasons(league_lines(spark, tables_dir), seasons), min_games=MIN_GAMES),
         clean_provider(
             in_seasons(advanced_lines(spark, tables_dir), seasons),
             in_seasons(pergame_lines(spark, tables_dir), seasons),

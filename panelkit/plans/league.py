@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import flag_greater, guarded_ratio, parse_decimal
 from panelkit.functions.text import name_key
-from panelkit.operators.snapshots import current_lines, drop_header_lines, season_start_year
+from panelkit.operators.snapshots import current_lines, drop_header_lines, in_seasons, season_start_year
 from panelkit.sources.schemas import LEAGUE_MEASURES
 from panelkit.sources.tables import league_lines
-from panelkit.sources.workspace import new_work_dir
+from panelkit.sources.workspace import work_dir
 
 # Output columns of the cleaned league table, in order.
 CLEAN_LEAGUE_COLUMNS = (
@@ -51,16 +51,15 @@ def type_league_lines(lines: DataFrame) -> DataFrame:
     ).select(*CLEAN_LEAGUE_COLUMNS)
 
 
-def clean_league(lines: DataFrame, assume_current: bool = False) -> DataFrame:
+def clean_league(lines: DataFrame, min_games: float | None = None) -> DataFrame:
     """One typed row per current league line, keyed by league, season and row_index.
 
-    ``assume_current`` skips the snapshot selection for lines already known to
-    be the current, de-duplicated lines of their league-seasons (as a snapshot
-    store holds them); header lines are dropped either way.
+    ``min_games`` drops lines with fewer games before the more costly steps.
     """
-    if assume_current:
-        return type_league_lines(drop_header_lines(lines, "row_index"))
-    return type_league_lines(current_league_lines(lines))
+    current = current_lines(lines)
+    if min_games is not None:
+        current = current.where(parse_decimal("gp") >= min_games)
+    return type_league_lines(drop_header_lines(current, "row_index").dropDuplicates())
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "season") -> None:
@@ -73,12 +72,15 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str], partiti
     return df.withColumn(partition_col, F.col(partition_col).cast("int")).select(*columns)
 
 
-def clean_league_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the league table, write it partitioned by season and return what was written."""
-    cleaned = clean_league(league_lines(spark, tables_dir))
-    path = new_work_dir(spark, "clean_league_stats")
-    write_partitioned(cleaned, path)
-    return read_partitioned(spark, path, CLEAN_LEAGUE_COLUMNS)
+def clean_league_stats(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Clean the league table, write it partitioned by season and return what was written.
+
+    A later run replaces the output of an earlier one. Without ``output`` the
+    table lies in the work area, in one place for each ``tables_dir``.
+    """
+    output = output or work_dir(spark, "clean_league_stats", tables_dir)
+    write_partitioned(clean_league(league_lines(spark, tables_dir)), output)
+    return read_partitioned(spark, output, CLEAN_LEAGUE_COLUMNS)
 
 
 def fill_missing(cleaned: DataFrame, value: float = 0.0) -> DataFrame:
@@ -97,9 +99,8 @@ def season_range(lines: DataFrame, first: int, last: int) -> DataFrame:
     selection is per league-season it keeps the same lines, and the scan and
     the file list shrink to the requested seasons.
     """
-    year = season_start_year("season")
-    in_range = lines.where(year.between(first, last))
-    return current_league_lines(in_range).withColumn("period", year)
+    wanted = in_seasons(lines, range(first, last + 1))
+    return current_league_lines(wanted).withColumn("period", season_start_year("season"))
 
 
 def season_range_scan(spark: SparkSession, tables_dir: str, first: int = 2019, last: int = 2022) -> DataFrame:

@@ -1,19 +1,21 @@
 """Out-of-time models of win shares and the reports built on them.
 
 Models train on the feature rows of past seasons (2019-2022 by default) and
-are judged on the next one (2023). The feature table is persisted once per
-job so that several fits and the scoring share one computation of the
-cleaning and linking plan.
+are judged on the next one (2023). The feature rows are written once per job,
+so that several fits and the scoring share one computation of the cleaning and
+linking plan. Jobs that compare models score all of them in one scan.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.evaluation import regression_metrics
 from panelkit.operators.features import temporal_split
+from panelkit.operators.lineage import written
 from panelkit.operators.models import (
     LASSO,
     LINEAR,
@@ -22,8 +24,6 @@ from panelkit.operators.models import (
     ModelSpec,
     coefficient_table,
     fit_linear,
-    gram_statistics,
-    solve_linear,
 )
 from panelkit.operators.ranking import rank_all, top_k, top_k_per_group
 from panelkit.plans.features import FEATURES, linked_features_from_tables
@@ -37,8 +37,8 @@ LEADERBOARD_COLUMNS = ["rank", "league", "player", "player_additional", "predict
 
 
 def feature_rows(spark: SparkSession, tables_dir: str, seasons=(*TRAIN_SEASONS, TEST_SEASON)) -> DataFrame:
-    """Feature rows of ``seasons`` (all seasons when None), persisted for the fits and the scoring."""
-    return linked_features_from_tables(spark, tables_dir, seasons).persist(StorageLevel.MEMORY_AND_DISK)
+    """Feature rows of ``seasons`` (all seasons when None), written for the fits and the scoring."""
+    return written(linked_features_from_tables(spark, tables_dir, seasons), "feature_rows")
 
 
 def split(rows: DataFrame, train=TRAIN_SEASONS, test=TEST_SEASON) -> tuple[DataFrame, DataFrame]:
@@ -123,69 +123,48 @@ def residual_outliers(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> D
     )
 
 
-def _model_metrics(spark: SparkSession, fits_and_tests) -> DataFrame:
-    """Union of per-model holdout metrics, one aggregation over the scored union."""
-    scored = None
-    for name, fit, test in fits_and_tests:
-        part = fit.score(test).select(F.lit(name).alias("model"), "label", "prediction")
-        scored = part if scored is None else scored.unionByName(part)
-    return regression_metrics(scored, ["model"])
+def _model_metrics(test: DataFrame, fits: dict[str, LinearFit]) -> DataFrame:
+    """Holdout metrics of each named model; one scan of ``test`` scores them all."""
+    scored = test.select("label", *[fit.prediction().alias(name) for name, fit in fits.items()])
+    return regression_metrics(scored.unpivot(["label"], list(fits), "model", "prediction"), ["model"])
 
 
-def preset_fits(train: DataFrame) -> list[LinearFit]:
-    """The linear, ridge and lasso presets solved from one pass over the training rows."""
-    stats = gram_statistics(train, FEATURES)[None]
-    return [solve_linear(stats, FEATURES, spec) for spec in (LINEAR, RIDGE, LASSO)]
+def preset_fits(train: DataFrame) -> dict[str, LinearFit]:
+    """The linear, ridge and lasso presets fitted on the same training rows."""
+    return {spec.name: fit_on(train, spec) for spec in (LINEAR, RIDGE, LASSO)}
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rmse and r2 of the linear, ridge and lasso presets on one split."""
-    rows = feature_rows(spark, tables_dir)
-    train, test = split(rows)
-    fits = preset_fits(train)
-    n_train = fits[0].n_train
-    metrics = _model_metrics(spark, [(f.spec.name, f, test) for f in fits])
+    train, test = split(feature_rows(spark, tables_dir))
+    metrics = _model_metrics(test, preset_fits(train))
     return metrics.select(
-        "model", F.lit(n_train).cast("long").alias("n_train"), F.col("n_test").cast("long"), "rmse", "r2"
+        "model", F.lit(train.count()).cast("long").alias("n_train"), F.col("n_test").cast("long"), "rmse", "r2"
     )
 
 
 def coefficient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = feature_rows(spark, tables_dir)
-    train, _ = split(rows)
-    return coefficient_table(spark, preset_fits(train))
+    train, _ = split(feature_rows(spark, tables_dir))
+    return coefficient_table(spark, list(preset_fits(train).values()))
 
 
 def rolling_season_backtest(spark: SparkSession, tables_dir: str, first: int = 2017, last: int = 2023) -> DataFrame:
     """For each season s, fit ridge on all earlier seasons and score season s.
 
-    Per-season sufficient statistics come from one pass over the feature
-    rows; the training statistics of every window are their running sums.
+    Every row belongs to one test season, so one scan scores all seasons.
     """
     rows = feature_rows(spark, tables_dir, seasons=None)
-    per_season = gram_statistics(rows, FEATURES, group_col="season")
-    parts = []
-    for s in range(first, last + 1):
-        past = [st for season, st in per_season.items() if season is not None and season < s]
-        if not past or s not in per_season:
-            continue
-        stats = past[0]
-        for st in past[1:]:
-            stats = stats + st
-        fit = solve_linear(stats, FEATURES, RIDGE)
-        parts.append(
-            fit.score(rows.where(F.col("season") == s)).select(
-                F.lit(s).alias("test_season"), F.lit(fit.n_train).cast("long").alias("n_train"), "label", "prediction"
-            )
-        )
-    if not parts:
-        schema = "test_season int, n_train bigint, n_test bigint, rmse double, r2 double"
-        return spark.createDataFrame([], schema)
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    m = regression_metrics(scored, ["test_season", "n_train"])
-    return m.select(F.col("test_season").cast("int"), "n_train", F.col("n_test").cast("long"), "rmse", "r2")
+    sizes = {r["season"]: r["count"] for r in rows.groupBy("season").count().collect()}
+    prediction, n_train = F.lit(None).cast("double"), F.lit(None).cast("long")
+    for season in range(first, last + 1):
+        past = sum(n for s, n in sizes.items() if s < season)
+        if past and season in sizes:
+            fit = fit_on(rows.where(F.col("season") < season), RIDGE)
+            prediction = F.when(F.col("season") == season, fit.prediction()).otherwise(prediction)
+            n_train = F.when(F.col("season") == season, F.lit(past)).otherwise(n_train)
+    scored = rows.select(F.col("season").alias("test_season"), "label", prediction.alias("prediction"), n_train.alias("n_train"))
+    metrics = regression_metrics(scored.where("n_train IS NOT NULL"), ["test_season", "n_train"])
+    return metrics.select("test_season", "n_train", F.col("n_test").cast("long"), "rmse", "r2")
 
 
 REG_PARAM_GRID = (0.0, 0.001, 0.01, 0.1, 1.0)
@@ -193,22 +172,13 @@ REG_PARAM_GRID = (0.0, 0.001, 0.01, 0.1, 1.0)
 
 def regparam_sweep(spark: SparkSession, tables_dir: str, grid=REG_PARAM_GRID) -> DataFrame:
     """Holdout error of ridge and lasso over a grid of penalties, with non-zero counts."""
-    rows = feature_rows(spark, tables_dir)
-    train, test = split(rows)
-    stats = gram_statistics(train, FEATURES)[None]
-    fits, nonzero = [], {}
-    for family, en in (("ridge", 0.0), ("lasso", 1.0)):
-        for lam in grid:
-            spec = ModelSpec(f"{family}|{lam!r}", reg_param=lam, elastic_net=en,
-                             max_iter=LASSO.max_iter if en else 100, tol=LASSO.tol if en else 1e-6)
-            fit = solve_linear(stats, FEATURES, spec)
-            fits.append((spec.name, fit, test))
-            nonzero[spec.name] = sum(1 for c in fit.coefficients if abs(c) > 1e-6)
-    metrics = _model_metrics(spark, fits)
-    nz = spark.createDataFrame(list(nonzero.items()), "model string, n_nonzero int")
-    out = metrics.join(F.broadcast(nz), "model")
-    parts = F.split(F.col("model"), r"\|")
-    return out.select(
-        parts.getItem(0).alias("model"), parts.getItem(1).cast("double").alias("reg_param"),
-        "rmse", "r2", "n_nonzero",
-    )
+    train, test = split(feature_rows(spark, tables_dir))
+    fits, about = {}, []
+    for model, base in (("ridge", RIDGE), ("lasso", LASSO)):
+        for penalty in grid:
+            name = f"{model}_{len(fits)}"
+            fits[name] = fit_on(train, replace(base, name=name, reg_param=penalty))
+            about.append((name, model, penalty, sum(abs(c) > 1e-6 for c in fits[name].coefficients)))
+    named = spark.createDataFrame(about, "name string, model string, reg_param double, n_nonzero int")
+    metrics = _model_metrics(test, fits).withColumnRenamed("model", "name")
+    return metrics.join(named, "name").select("model", "reg_param", "rmse", "r2", "n_nonzero")

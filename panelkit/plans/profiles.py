@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.profile import approx_profile, exact_profile, unpivot_measures, value_counts
-from panelkit.operators.snapshots import season_start_year
+from panelkit.operators.snapshots import in_seasons
 from panelkit.plans.league import clean_league
-from panelkit.plans.provider import clean_provider
+from panelkit.plans.provider import clean_advanced
 from panelkit.sources.schemas import ADVANCED_MEASURES, LEAGUE_MEASURES
-from panelkit.sources.tables import advanced_lines, league_lines, pergame_lines
+from panelkit.sources.tables import advanced_lines, league_lines
 
 TRAIN_SEASONS = (2019, 2020, 2021, 2022)
 TEST_SEASON = 2023
@@ -30,8 +30,7 @@ def league_profile_by_split(cleaned: DataFrame, value_type: str = "double") -> D
 
 def _split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw league lines of the split seasons only; snapshots are per season, so this is exact."""
-    year = season_start_year("season")
-    return league_lines(spark, tables_dir).where(year.isin([*TRAIN_SEASONS, TEST_SEASON]))
+    return in_seasons(league_lines(spark, tables_dir), [*TRAIN_SEASONS, TEST_SEASON])
 
 
 def profile_league_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,20 +49,16 @@ def profile_league_by_league_season(spark: SparkSession, tables_dir: str) -> Dat
     return exact_profile(long, ["league", "season"])
 
 
-def _provider(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_provider(advanced_lines(spark, tables_dir), pergame_lines(spark, tables_dir))
-
-
 def profile_provider_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, sketch median and standard deviation of the 23 advanced measures per season."""
-    long = unpivot_measures(_provider(spark, tables_dir), ["season"], ADVANCED_MEASURES)
+    long = unpivot_measures(clean_advanced(advanced_lines(spark, tables_dir)), ["season"], ADVANCED_MEASURES)
     return approx_profile(long, ["season"]).select(
         "season", F.col("column_name").alias("field"), "mean", "median", "stddev"
     )
 
 
 def approx_median_by_league_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    long = unpivot_measures(_provider(spark, tables_dir), ["league", "season"], ADVANCED_MEASURES)
+    long = unpivot_measures(clean_advanced(advanced_lines(spark, tables_dir)), ["league", "season"], ADVANCED_MEASURES)
     return approx_profile(long, ["league", "season"]).select(
         "league", "season", F.col("column_name").alias("field"), F.col("n").cast("long"), "median"
     )
@@ -94,5 +89,5 @@ def profile_provider_exact_by_season(spark: SparkSession, tables_dir: str) -> Da
     The exact counterpart of ``profile_provider_by_season``, with the league
     profile's rounding and mode rules, so the two providers' profiles read alike.
     """
-    long = unpivot_measures(_provider(spark, tables_dir), ["season"], ADVANCED_MEASURES)
+    long = unpivot_measures(clean_advanced(advanced_lines(spark, tables_dir)), ["season"], ADVANCED_MEASURES)
     return exact_profile(long, ["season"])

@@ -70,27 +70,25 @@ def attach_pergame(advanced: DataFrame, pergame: DataFrame) -> DataFrame:
     return advanced.join(pg, PLAYER_KEYS, "left")
 
 
-def clean_provider(advanced_raw: DataFrame, pergame_raw: DataFrame, assume_current: bool = False) -> DataFrame:
-    """One row per league, season and provider id from the current advanced and per-game lines.
+def clean_advanced(advanced_raw: DataFrame) -> DataFrame:
+    """One row per league, season and provider id from the current advanced lines.
 
     Only games (the preference key) is parsed before the per-id choice; the
-    other measures are parsed after it, on one line per id. ``assume_current``
-    skips the snapshot selection for lines already known to be current.
+    other measures are parsed after it, on one line per id.
     """
-    select = (lambda df: drop_header_lines(df, "rk")) if assume_current else current_provider_lines
-    adv = one_line_per_player(type_provider_lines(select(advanced_raw), ["g"]))
+    adv = one_line_per_player(type_provider_lines(current_provider_lines(advanced_raw), ["g"]))
     adv = type_provider_lines(adv, [m for m in ADVANCED_MEASURES if m != "g"], season_text=False)
-    pg = one_line_per_player(
-        type_provider_lines(select(pergame_raw).where(F.col("player_additional").isNotNull()), ["g"])
-    )
+    return adv.withColumns(
+        {"player": name_key("player"), "is_frontcourt": contains_any("pos", FRONTCOURT_TOKENS)}
+    ).select(*[c for c in CLEAN_PROVIDER_COLUMNS if c not in PERGAME_CARRIED])
+
+
+def clean_provider(advanced_raw: DataFrame, pergame_raw: DataFrame) -> DataFrame:
+    """The cleaned advanced rows with the scoring of each id's chosen per-game line."""
+    named = current_provider_lines(pergame_raw).where(F.col("player_additional").isNotNull())
+    pg = one_line_per_player(type_provider_lines(named, ["g"]))
     pg = type_provider_lines(pg, PERGAME_CARRIED, season_text=False)
-    joined = attach_pergame(adv, pg)
-    return joined.withColumns(
-        {
-            "player": name_key("player"),
-            "is_frontcourt": contains_any("pos", FRONTCOURT_TOKENS),
-        }
-    ).select(*CLEAN_PROVIDER_COLUMNS)
+    return attach_pergame(clean_advanced(advanced_raw), pg).select(*CLEAN_PROVIDER_COLUMNS)
 
 
 def clean_provider_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ because executors cannot share a machine-local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,7 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder path for one run of one job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def work_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder path of a job's output for one ``source``, the same in every run of a session."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"

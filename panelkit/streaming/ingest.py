@@ -1,30 +1,22 @@
 """Streaming jobs that keep the cleaned league and provider tables current.
 
-Export lines arrive as a file stream in delivery order. Each micro-batch is
-applied to per-kind snapshot stores (see ``snapshot_store``) and then the
-cleaned table is recomputed for the league-seasons the batch touched and
-written over just those partitions. Source progress lives in the stream's
-checkpoint; together with idempotent batch application this makes a
-restarted job end with the same table as an uninterrupted one.
+Export lines arrive as a file stream in delivery order and are added to snapshot
+stores (see ``snapshot_store``). The cleaned table is a view over the stored lines:
+it applies the rules of the batch jobs to all lines that have arrived, so an
+interrupted and restarted stream ends with the same table as an uninterrupted one.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.operators.joins import local_if_bounded
-from panelkit.operators.lineage import checkpointed
-from panelkit.plans.league import CLEAN_LEAGUE_COLUMNS, clean_league
-from panelkit.plans.provider import CLEAN_PROVIDER_COLUMNS, clean_provider
+from panelkit.plans.league import clean_league
+from panelkit.plans.provider import clean_provider
 from panelkit.sources.schemas import ADVANCED_LINE_SCHEMA, LEAGUE_LINE_SCHEMA, PERGAME_LINE_SCHEMA
 from panelkit.streaming.snapshot_store import SnapshotStore
 
-CLEAN_PARTITIONS = ["season", "league"]
-
 
 def read_line_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet export lines with a declared all-text schema."""
@@ -34,57 +26,35 @@ def read_line_stream(spark: SparkSession, folder: str, schema, files_per_batch:
     return reader.parquet(folder)
 
 
-def _write_clean(rows: DataFrame, path: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*CLEAN_PARTITIONS)
-        .parquet(path)
-    )
-
-
-def read_clean_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).withColumn("season", F.col("season").cast("int")).select(*columns)
+def _start(stream: DataFrame, apply_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 class LeagueIngest:
     """Maintains the cleaned league table under ``root`` from a stream of league lines."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.store = SnapshotStore(spark, os.path.join(root, "league_lines"), LEAGUE_LINE_SCHEMA)
-        self.table_path = os.path.join(root, "clean_league")
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.store.apply(batch)
-        rows, touched = local_if_bounded(touched)
-        if rows is not None and not rows:
-            return
-        keys = F.broadcast(touched) if rows is not None else touched
-        lines = self.store.lines().join(keys, ["league", "season"], "left_semi")
-        _write_clean(clean_league(lines, assume_current=True), self.table_path)
+        self.store = SnapshotStore(spark, f"{root}/league_lines", LEAGUE_LINE_SCHEMA)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        return _start(stream, self.store.apply, checkpoint, available_now)
 
     def table(self) -> DataFrame:
-        return read_clean_table(self.spark, self.table_path, CLEAN_LEAGUE_COLUMNS)
+        return clean_league(self.store.lines())
 
 
 class ProviderIngest:
     """Maintains the cleaned provider table from advanced and per-game line streams.
 
-    Both streams are consumed by one streaming query (a union tagged by
-    kind), so batches are applied in order and either stream may run ahead.
+    Both streams are consumed by one streaming query (a union tagged by kind), and
+    either may run ahead: per-game values attach once both sides are stored.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.advanced = SnapshotStore(spark, os.path.join(root, "advanced_lines"), ADVANCED_LINE_SCHEMA)
-        self.pergame = SnapshotStore(spark, os.path.join(root, "pergame_lines"), PERGAME_LINE_SCHEMA)
-        self.table_path = os.path.join(root, "clean_provider")
+        self.advanced = SnapshotStore(spark, f"{root}/advanced_lines", ADVANCED_LINE_SCHEMA)
+        self.pergame = SnapshotStore(spark, f"{root}/pergame_lines", PERGAME_LINE_SCHEMA)
 
     @staticmethod
     def union(advanced: DataFrame, pergame: DataFrame) -> DataFrame:
@@ -93,27 +63,13 @@ class ProviderIngest:
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        t_adv = self.advanced.apply(batch.where(F.col("_kind") == "advanced"))
-        t_pg = self.pergame.apply(batch.where(F.col("_kind") == "pergame"))
-        rows, touched = local_if_bounded(t_adv.unionByName(t_pg).distinct())
-        batch.unpersist()
-        if rows is not None and not rows:
-            return
-        if rows is None:
-            touched = checkpointed(touched)
-        keys = F.broadcast(touched) if rows is not None else touched
-        adv = self.advanced.lines().join(keys, ["league", "season"], "left_semi")
-        pg = self.pergame.lines().join(keys, ["league", "season"], "left_semi")
-        _write_clean(clean_provider(adv, pg, assume_current=True), self.table_path)
-
-    def start(self, advanced: DataFrame, pergame: DataFrame, checkpoint: str,
-              available_now: bool = True) -> StreamingQuery:
-        writer = self.union(advanced, pergame).writeStream.foreachBatch(self.apply_batch).option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        self.advanced.apply(batch.where(F.col("_kind") == "advanced"), batch_id)
+        self.pergame.apply(batch.where(F.col("_kind") == "pergame"), batch_id)
+
+    def start(
+        self, advanced: DataFrame, pergame: DataFrame, checkpoint: str, available_now: bool = True
+    ) -> StreamingQuery:
+        return _start(self.union(advanced, pergame), self.apply_batch, checkpoint, available_now)
 
     def table(self) -> DataFrame:
-        return read_clean_table(self.spark, self.table_path, CLEAN_PROVIDER_COLUMNS)
+        return clean_provider(self.advanced.lines(), self.pergame.lines())

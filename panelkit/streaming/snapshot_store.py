@@ -1,102 +1,31 @@
-"""A store of the current export lines of every league-season, updated batch by batch.
+"""An append-only store of the export lines that a stream has delivered.
 
-Lines of one kind (league, advanced or per-game) are kept as Parquet
-partitioned by season and league, next to an append-only log of the export
-files applied so far. For each league-season in a batch the newest file
-(greatest ``exported_at``, then greatest name) is compared with the newest
-logged file:
-
-* newer: the league-season's stored lines are replaced by that file's lines;
-* the same file: its new lines are added to the stored ones;
-* older: nothing changes.
-
-Repeated lines are stored once. Every step is idempotent, so a batch that is
-replayed after a failure leaves the same store, and only the partitions of
-touched league-seasons are rewritten (dynamic partition overwrite).
+Each micro-batch is written to a folder named by its batch id. A batch that is
+replayed after a failure replaces its own folder and nothing else, so no line is
+lost or stored twice whenever a write is interrupted. Which lines are current is
+decided on reading: the newest export file of a league-season supersedes its
+older ones, in whatever order they arrived.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.operators.joins import local_if_bounded
-from panelkit.operators.lineage import checkpointed
-from panelkit.operators.snapshots import newest_files
-
-STORE_PARTITIONS = ["season", "league"]
-LOG_SCHEMA = "league string, season string, source_file string, exported_at timestamp"
-
 
 class SnapshotStore:
+    """Export lines of one kind (league, advanced or per-game) below the folder ``root``."""
+
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.schema = schema
-        self.lines_path = os.path.join(root, "lines")
-        self.log_path = os.path.join(root, "files")
+        self.spark, self.root, self.schema = spark, root, schema
+        # An empty first folder, so that the store can be read before any line has arrived.
+        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/batch=none")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the lines of one batch, repeated lines once."""
+        lines = batch.select(*self.schema.fieldNames()).dropDuplicates()
+        lines.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
     def lines(self) -> DataFrame:
-        if not self._exists(self.lines_path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.lines_path).select(*self.schema.fieldNames())
-
-    def applied_files(self) -> DataFrame:
-        if not self._exists(self.log_path):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-
-    def apply(self, batch: DataFrame) -> DataFrame:
-        """Apply one batch of raw lines; returns the (league, season) pairs it changed."""
-        batch = batch.select(*self.schema.fieldNames())
-        incoming = newest_files(batch)
-        held = self.applied_files().groupBy("league", "season").agg(
-            F.max(F.struct("exported_at", "source_file")).alias("_held")
-        )
-        mine = F.struct(F.col("exported_at"), F.col("source_file"))
-        decided = (
-            incoming.join(held, ["league", "season"], "left")
-            .withColumn(
-                "action",
-                F.when(F.col("_held").isNull() | (mine > F.col("_held")), F.lit("replace"))
-                .when(mine == F.col("_held"), F.lit("extend")),
-            )
-            .where(F.col("action").isNotNull())
-            .select("league", "season", "source_file", "exported_at", "action")
-        )
-        # One row per league-season of the batch: normally small enough to fetch once.
-        rows, decided = local_if_bounded(decided)
-        if rows is None:
-            decided = checkpointed(decided)
-            extends = decided.where(F.col("action") == "extend").limit(1).count() > 0
-        elif not rows:
-            return decided.select("league", "season")
-        else:
-            extends = any(r["action"] == "extend" for r in rows)
-        chosen = F.broadcast(decided) if rows is not None else decided
-        from_batch = batch.join(chosen.select("league", "season", "source_file"), ["league", "season", "source_file"], "left_semi")
-        new_rows = from_batch
-        if extends:
-            kept = self.lines().join(
-                chosen.where(F.col("action") == "extend").select("league", "season"), ["league", "season"], "left_semi"
-            )
-            # The rewrite reads partitions it is about to replace, so cut the lineage first.
-            new_rows = checkpointed(from_batch.unionByName(kept).dropDuplicates())
-        else:
-            new_rows = new_rows.dropDuplicates()
-        (
-            new_rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*STORE_PARTITIONS)
-            .parquet(self.lines_path)
-        )
-        decided.select("league", "season", "source_file", "exported_at").write.mode("append").parquet(self.log_path)
-        return decided.select("league", "season")
+        """All stored lines, superseded files included."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch=*")

@@ -36,6 +36,13 @@ def test_float_widening(spark):
     assert profile_of(spark, [0.35]).mean == 0.4
 
 
+def test_very_large_and_very_small_values(spark):
+    assert profile_of(spark, [1e21, 3e21]).mean == 2e21
+    tiny = spark.createDataFrame([(2e-11,), (4e-11,)], "x double")
+    assert math.isclose(exact_profile(unpivot_measures(tiny, [], ["x"]), [], scale=None).first()["mean"], 3e-11)
+    assert profile_of(spark, [4.5, 4.6]).mean == 4.6
+
+
 def test_mode_list_is_capped(spark):
     r = profile_of(spark, [float(i) for i in range(50, 0, -1)])
     assert r.n_modes == 50

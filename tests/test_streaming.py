@@ -2,12 +2,16 @@ import datetime as dt
 import os
 import tempfile
 
+import compare
+from pyspark.sql import functions as F
 
+from panelkit.plans.provider import clean_provider
 from panelkit.sources.schemas import LEAGUE_LINE_COLUMNS, LEAGUE_LINE_SCHEMA
-from panelkit.streaming.ingest import LeagueIngest, read_line_stream
+from panelkit.sources.tables import advanced_lines, pergame_lines
+from panelkit.streaming.ingest import LeagueIngest, ProviderIngest, read_line_stream
 from panelkit.streaming.snapshot_store import SnapshotStore
 
-T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 6, 1)
+T1, T2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
 
 
 def lines(spark, specs):
@@ -25,23 +29,29 @@ def stored(store):
     return sorted((r.league, r.source_file, r.row_index) for r in store.lines().collect())
 
 
-def test_store_replaces_extends_and_ignores(spark):
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="panelkit-store-"), LEAGUE_LINE_SCHEMA)
-    store.apply(lines(spark, [("a2", T2, "A", "1", "x", "5"), ("b1", T1, "B", "1", "y", "5")]))
-    assert stored(store) == [("A", "a2", "1"), ("B", "b1", "1")]
-    # The same file continues (extend), an older file arrives late (ignored), a newer one replaces.
-    store.apply(lines(spark, [("a2", T2, "A", "2", "z", "5"), ("a2", T2, "A", "2", "z", "5"),
-                              ("a1", T1, "A", "9", "old", "5"), ("b3", T3, "B", "7", "w", "5")]))
-    assert stored(store) == [("A", "a2", "1"), ("A", "a2", "2"), ("B", "b3", "7")]
+def new_root():
+    return tempfile.mkdtemp(prefix="panelkit-store-")
 
 
-def test_store_replay_is_idempotent(spark):
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="panelkit-store-"), LEAGUE_LINE_SCHEMA)
-    batch = lines(spark, [("a2", T2, "A", "1", "x", "5"), ("a2", T2, "A", "2", "y", "5")])
-    store.apply(batch)
-    first = stored(store)
-    store.apply(batch)
-    assert stored(store) == first
+def test_replay_after_an_interrupted_write_loses_nothing(spark):
+    store = SnapshotStore(spark, new_root(), LEAGUE_LINE_SCHEMA)
+    first = lines(spark, [("a2", T2, "A", "1", "x", "5"), ("a2", T2, "A", "1", "x", "5")])
+    second = lines(spark, [("a2", T2, "A", "2", "y", "5"), ("b1", T1, "B", "1", "z", "5")])
+    store.apply(first, 0)
+    store.apply(second, 1)
+    for part in os.listdir(f"{store.root}/batch=1"):  # as if the job had died while it wrote
+        os.remove(f"{store.root}/batch=1/{part}")
+    store.apply(second, 1)
+    store.apply(second, 1)
+    assert stored(store) == [("A", "a2", "1"), ("A", "a2", "2"), ("B", "b1", "1")]
+
+
+def test_newest_file_wins_in_any_order_even_without_lines(spark):
+    job = LeagueIngest(spark, new_root())
+    assert job.table().count() == 0
+    job.store.apply(lines(spark, [("a2", T2, "A", "1", "New", "5"), ("b1", T1, "B", "1", "Gone", "5")]), 0)
+    job.store.apply(lines(spark, [("a1", T1, "A", "1", "Late", "5"), ("b2", T2, "B", "INDEX", "PLAYER", "GP")]), 1)
+    assert [(r.league, r.player) for r in job.table().collect()] == [("A", "new")]
 
 
 def test_league_stream_restart(spark):
@@ -57,3 +67,23 @@ def test_league_stream_restart(spark):
     job.start(read_line_stream(spark, os.path.join(inbox, "*"), LEAGUE_LINE_SCHEMA, 1), checkpoint).awaitTermination()
     table = job.table().collect()
     assert [(r.row_index, r.player, r.gp) for r in table] == [(1, "new one", 7.0)]
+
+
+def test_provider_stream_equals_batch_cleaning(spark, sf001):
+    advanced, pergame = advanced_lines(spark, sf001), pergame_lines(spark, sf001)
+    root = tempfile.mkdtemp(prefix="panelkit-stream-")
+    job = ProviderIngest(spark, f"{root}/store")
+    half = F.crc32(F.col("source_file").cast("binary")) % 2 == 0
+
+    def arrive(adv, pg):
+        adv.write.mode("append").parquet(f"{root}/advanced")
+        pg.write.mode("append").parquet(f"{root}/pergame")
+        streams = (read_line_stream(spark, f"{root}/{k}", df.schema) for k, df in (("advanced", adv), ("pergame", pg)))
+        job.start(*streams, f"{root}/checkpoint").awaitTermination()
+
+    arrive(advanced.limit(0), pergame.where(half))
+    assert job.table().count() == 0
+    arrive(advanced.where(half), pergame.where(~half))
+    arrive(advanced.where(~half), pergame.limit(0))
+    got, expected = (df.toPandas() for df in (job.table(), clean_provider(advanced, pergame)))
+    compare.assert_same_rows(got, expected, ["league", "season", "player_additional"])
