@@ -32,36 +32,41 @@ NUMBER, UNIT, NAME = 1, 2, 3
 
 def words_of(text: Column) -> Column:
     """The runs of letters and digits of ``text``."""
-    return F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def template_of(words: Column, with_names: bool = True) -> Column:
-    """A hash per word, and a small number for each placeholder."""
+def with_template(texts: DataFrame, words: str, with_names: bool = True) -> DataFrame:
+    """``texts`` with ``template``: a hash per word of the column ``words``, and a small number for each placeholder."""
 
-    def canonical(word: Column) -> Column:
-        lower = F.lower(word)
-        named = (word != lower) & (word != F.upper(word)) & F.lit(with_names)
+    def canonical(word: Column, at: Column) -> Column:
+        lower = F.get("lower_words", at)
         return (
-            F.when(word.rlike("[0-9]"), F.lit(NUMBER))
-            .when(named, F.lit(NAME))
+            F.when((lower >= "0") & (lower < ":"), F.lit(NUMBER))
+            .when((word != lower) & (word != F.upper(word)) & F.lit(with_names), F.lit(NAME))
             .when(lower.isin(UNITS), F.lit(UNIT))
             .otherwise(F.xxhash64(lower))
             .cast("bigint")
         )
 
-    return F.transform(words, canonical)
+    lowered = texts.withColumn("lower_words", F.transform(words, F.lower))
+    return lowered.withColumn("template", F.transform(words, canonical)).drop("lower_words")
 
 
 def _windows(template: str) -> Column:
-    """Structs of ``at`` and ``key`` for each window of the array column ``template`` with enough plain words."""
+    """Structs of ``at`` and ``key`` for each window of the array column ``template``."""
 
     def window(at: Column) -> Column:
-        words = F.slice(template, at + 1, WINDOW)
-        plain = F.size(F.filter(words, lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-        return F.when(plain >= MIN_PLAIN, F.struct(at.alias("at"), F.xxhash64(words).alias("key")))
+        words = [F.get(template, at + k) for k in range(WINDOW)]
+        return F.struct(at.alias("at"), F.xxhash64(*words).alias("key"))
 
     starts = F.sequence(F.lit(0), F.size(template) - WINDOW)
-    return F.when(F.size(template) >= WINDOW, F.filter(F.transform(starts, window), lambda w: w.isNotNull()))
+    return F.when(F.size(template) >= WINDOW, F.transform(starts, window))
+
+
+def _plain_enough(template: str) -> Column:
+    """Whether the window at ``at`` has enough words that are no placeholders."""
+    words = F.slice(template, F.col("at") + 1, WINDOW)
+    return F.size(F.filter(words, lambda word: ~word.isin(NUMBER, UNIT, NAME))) >= MIN_PLAIN
 
 
 def find_leaks(
@@ -84,22 +89,19 @@ def find_leaks(
         benchmark.where(F.col(item_col).isNotNull())
         .select(F.col(item_col).alias("item_id"), words_of(F.col(item_text_col)).alias("item_words"))
         .dropDuplicates(["item_id"])
-        .withColumn("template", template_of(F.col("item_words")))
-        .withColumn("windows", _windows("template"))
-        .where("size(windows) > 0")
-        .select("item_id", "item_words", "windows", F.size("windows").alias("n_windows"))
-    )
-    items = written(items, "benchmark-items")
-    nameless = (
-        items.withColumn("template", template_of(F.col("item_words"), with_names=False))
-        .select("item_id", "windows.at", F.inline(_windows("template")).alias("item_at", "key"))
-        .where(F.array_contains("at", F.col("item_at")))
-        .drop("at")
     )
-    keys = items.select("item_id", F.inline("windows").alias("item_at", "key")).union(nameless).distinct()
-    keys = written(keys, "benchmark-windows")
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
-    windows = texts.select("doc_id", template_of(F.col("words")).alias("template")).select(
+
+    def item_windows(with_names: bool) -> DataFrame:
+        found = with_template(items, "item_words", with_names)
+        found = found.select("item_id", "template", F.inline(_windows("template")).alias("at", "key"))
+        return found.where(_plain_enough("template")).select("item_id", F.col("at").alias("item_at"), "key")
+
+    windows = item_windows(with_names=True)
+    nameless = item_windows(with_names=False).join(windows.select("item_id", "item_at"), ["item_id", "item_at"], "left_semi")
+    keys = written(windows.union(nameless).distinct(), "benchmark-windows")
+    items = items.join(keys.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows")), "item_id")
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    windows = with_template(texts.select("doc_id", words_of(F.col("text")).alias("words")), "words").select(
         "doc_id", F.inline(_windows("template")).alias("at", "key")
     )
     # Where a question lies in a document: all its windows are found at one distance, or at few if words were added.
@@ -112,21 +114,23 @@ def find_leaks(
             F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"),
             F.max(F.struct(F.size("found").alias("n"), F.col("shift"))).alias("best"),
         )
-        .join(items.select("item_id", "item_words", "n_windows"), "item_id")
+        .join(items, "item_id")
         .where(F.col("n_found") >= MIN_SHARE * F.col("n_windows"))
     )
     places = written(places.select("*", F.col("best.shift").alias("shift")).drop("best"), "benchmark-places")
 
-    def slot(word: Column, at: Column) -> Column:
-        return F.struct(word.alias("old"), F.get("words", at + F.col("shift")).alias("new"))
+    # Usually few documents: their ids are broadcast if small, and only their texts are looked at again.
+    suspects = written(places.select("doc_id").distinct(), "suspect-documents")
+    suspects = written(texts.join(suspects, "doc_id", "left_semi"), "suspect-texts")
 
-    slots = F.filter(
-        F.transform("item_words", slot),
-        lambda x: (template_of(F.array(x.old))[0] <= NAME) & (template_of(F.array(x.old))[0] >= NUMBER) & x.new.isNotNull(),
-    )
+    def slot(placeholder: Column, at: Column) -> Column:
+        new = F.get("words", at + F.col("shift"))
+        return F.when((placeholder <= NAME) & (placeholder >= NUMBER), F.struct(F.get("item_words", at).alias("old"), new.alias("new")))
+
+    slots = F.filter(F.transform("template", slot), lambda x: x.new.isNotNull())
     values = F.size(F.array_distinct(F.transform("slots", lambda x: x.old)))
     return (
-        texts.join(places, "doc_id")
+        with_template(suspects.join(places, "doc_id").withColumn("words", words_of(F.col("text"))), "item_words")
         .withColumn("slots", slots)
         .select(
             "doc_id",
