@@ -25,10 +25,10 @@ from panelkit.sources.tables import read_table
 
 BITS, ORDERS = 18, (3, 4, 5)
 #: Most labelled texts that a model is trained on; they are drawn by a hash of their ids.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 12_000
 #: N-grams that keep a weight.
-SELECTED = 4_096
-REGULARISATION, ITERATIONS = 1e-3, 50
+SELECTED = 1_024
+REGULARISATION, ITERATIONS = 1e-4, 50
 
 
 def ngram_buckets(text: str) -> np.ndarray:
