@@ -6,11 +6,12 @@ name shared by many rows is counted, never expanded into its pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import is_whole_number, round_half_up
 from panelkit.functions.text import name_key
+from panelkit.operators.lineage import written
 from panelkit.operators.link import LINK_KEYS, key_counts, link, unambiguous_pairs
 from panelkit.plans.league import clean_league
 from panelkit.plans.provider import clean_advanced
@@ -147,3 +148,53 @@ def normalized_name_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return name_keys(league_lines(spark, tables_dir), "league", "row_index").unionByName(
         name_keys(advanced_lines(spark, tables_dir), "provider", "rk")
     )
+
+
+def link_quality(pairs: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per league and season: how many league rows are linked, and which provider players lost their link.
+
+    ``pairs`` are the linked rows of ``a`` and ``b`` with ``row_index`` and ``player_additional``. A
+    player is lost in a season without a partner after one with a partner in the same league.
+    """
+    linked = pairs.groupBy("league", "season").agg(
+        F.countDistinct("row_index").alias("n_linked"), F.countDistinct("player_additional").alias("n_ids")
+    )
+    since = pairs.groupBy("league", "player_additional").agg(F.min("season").alias("_since"))
+    alone = link(b, a.select(*LINK_KEYS).distinct(), "left_anti").join(since, ["league", "player_additional"])
+    lost = alone.where("_since < season").groupBy("league", "season").agg(F.count(F.lit(1)).alias("n_lost"))
+    rows = a.groupBy("league", "season").agg(F.count(F.lit(1)).alias("n_league"))
+    joined = rows.join(linked, ["league", "season"], "left").join(lost, ["league", "season"], "left")
+    return joined.fillna(0).select(
+        "league", "season", "n_league", "n_linked", (F.col("n_linked") / F.col("n_league")).alias("linked_share"), "n_ids", "n_lost"
+    )
+
+
+def link_quality_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of linked league rows per season; the linked pairs are written next to it."""
+    a, b = cleaned_sources(spark, tables_dir)
+    a, b = a.select(*LINK_KEYS, "row_index"), b.select(*LINK_KEYS, "player_additional")
+    return link_quality(written(link(a, b), "linked_pairs"), a, b)
+
+
+def loose_key(key: Column) -> Column:
+    """A name key without the spelling differences that keep the providers apart, null if nothing is left.
+
+    No-break spaces count as spaces, ø, đ, ł and ß as o, d, l and ss, and one final jr., ii or iii goes.
+    """
+    plain = F.trim(F.replace(F.translate(key, "\u00a0øđł", " odl"), F.lit("ß"), F.lit("ss")))
+    return F.nullif(F.regexp_replace(plain, r" (jr\.|ii|iii)$", ""), F.lit(""))
+
+
+def repaired_links(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Pairs of unmatched rows whose loose key no other unmatched row of their league and season holds."""
+    a = a.select("league", "season", loose_key(F.col("player")).alias("player"), F.col("player").alias("league_player"), "row_index", "gp")
+    b = b.select("league", "season", loose_key(F.col("player")).alias("player"), F.col("player").alias("provider_player"), "player_additional", "g")
+    return unambiguous_pairs(a, b).select(
+        "league", "season", "row_index", "player_additional", "league_player", "provider_player", "gp", "g"
+    )
+
+
+def repair_name_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that fail only because the providers spell a name differently, written as a table."""
+    links = repaired_links(unmatched_league_players(spark, tables_dir), unmatched_provider_players(spark, tables_dir))
+    return written(links, "repaired_links")

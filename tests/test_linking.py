@@ -53,3 +53,30 @@ def test_link_multiplies_namesakes_or_refuses(spark):
     with pytest.raises(AmbiguousKeyError, match="'ana'"):
         link(a, b, require_unique_keys=True)
     assert link(a.where("row_index = 1"), b.where("player_additional = 'p1'"), require_unique_keys=True).count() == 1
+
+
+def test_link_quality_and_lost_players(spark):
+    from panelkit.operators.link import link
+    from panelkit.plans.linking import link_quality
+
+    # Made-up players: "bo" is linked in 2019 and renamed by the league in 2020; "ana" has a namesake.
+    a = spark.createDataFrame(
+        [("L", 2019, "ana", 1), ("L", 2019, "ana", 2), ("L", 2019, "bo", 3), ("L", 2020, "bob", 1), ("M", 2020, "x", 1)],
+        "league string, season int, player string, row_index int")
+    b = spark.createDataFrame(
+        [("L", 2019, "ana", "p1"), ("L", 2019, "bo", "p2"), ("L", 2020, "bo", "p2"), ("L", 2020, None, "p1"), ("L", 2020, "new", "p9")],
+        "league string, season int, player string, player_additional string")
+    got = {(r.league, r.season): tuple(r)[2:] for r in link_quality(link(a, b), a, b).collect()}
+    assert got == {("L", 2019): (3, 3, 1.0, 2, 0), ("L", 2020): (1, 0, 0.0, 0, 2), ("M", 2020): (1, 0, 0.0, 0, 0)}
+
+
+def test_repaired_links(spark):
+    from panelkit.plans.linking import repaired_links
+
+    # Made-up spellings; two players called "cy" make that key ambiguous.
+    a = [("L", 2019, n, i, 5.0) for i, n in enumerate(["ole bo", "ana vale", "cy", "cy ii", None, "jr.", " iii"])]
+    b = [("L", 2019, n, f"p{i}", 6.0) for i, n in enumerate(["øle\u00a0bo jr.", "ana vale iii", "cy", None, "", "jr. ii"])]
+    a = spark.createDataFrame(a, "league string, season int, player string, row_index int, gp double")
+    b = spark.createDataFrame(b, "league string, season int, player string, player_additional string, g double")
+    got = {(r.row_index, r.player_additional) for r in repaired_links(a, b).collect()}
+    assert got == {(0, "p0"), (1, "p1"), (5, "p5")}
