@@ -46,7 +46,7 @@ class WordTokenizer:
 
     PUNCTUATION = string.punctuation.replace("'", "")
 
-    def __init__(self, path: str, max_parts: int = 1_000_000):
+    def __init__(self, path: str, max_parts: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 

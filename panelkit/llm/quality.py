@@ -11,7 +11,7 @@ of its own text with the mean of the other documents of its section.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -90,10 +90,10 @@ def fit_quality(
 def add_evidence(docs: DataFrame, weights: np.ndarray, intercept: float, text_col: str = "text") -> DataFrame:
     """``docs`` with ``p_text``, the probability that a text alone is good; null counts as empty."""
 
-    @F.pandas_udf("double")
-    def probability(texts: pd.Series) -> pd.Series:
-        logits = [text_features(text or "") @ weights + intercept for text in texts]
-        return pd.Series(1 / (1 + np.exp(-np.clip(logits, -8, 8))), dtype="float64")
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        logits = np.array([text_features(text.as_py()) @ weights + intercept for text in texts], np.float64)
+        return pa.array(1 / (1 + np.exp(-np.clip(logits, -8, 8))))
 
     return docs.withColumn("p_text", probability(F.coalesce(text_col, F.lit(""))))
 
