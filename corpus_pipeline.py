@@ -42,8 +42,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences, as pieces with their token ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Pack the remaining documents into training sequences, as pieces with their token ids.
+
+    Python workers outlive a stage, so they keep few words in memory here.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, path, cached_parts=100_000)
 
 
 STAGES = [

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_500_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], max_chars: int = SLICE_CHARS) -> Iterator[tuple[list, list[str]]]:

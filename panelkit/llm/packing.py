@@ -32,6 +32,8 @@ from panelkit.sources.tables import read_table
 CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+#: Words and punctuation whose ids each Python worker remembers.
+CACHED_PARTS = 800_000
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
@@ -46,7 +48,7 @@ class WordTokenizer:
 
     PUNCTUATION = string.punctuation.replace("'", "")
 
-    def __init__(self, path: str, max_parts: int = 600_000):
+    def __init__(self, path: str, max_parts: int = CACHED_PARTS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
@@ -94,9 +96,9 @@ class WordTokenizer:
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, max_parts: int) -> WordTokenizer:
     """One tokenizer per Python worker, which serves all its tasks."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, max_parts)
 
 
 class HarmonicPacker:
@@ -161,6 +163,7 @@ def pack_documents(
     text_col: str = "text",
     end_id: int = END_ID,
     capacity: int = CAPACITY,
+    cached_parts: int = CACHED_PARTS,
 ) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` (a power of two) tokens.
 
@@ -170,11 +173,12 @@ def pack_documents(
     then ``end_id``; a null or empty text is ``end_id`` alone. Repeated rows are
     packed as often as they come, an empty table gives no rows, and other columns
     are ignored. The tokenizer file must be readable at ``tokenizer_path`` on
-    every executor.
+    every executor. Python workers keep the ids of up to ``cached_parts`` words (about
+    400 bytes each) for later tasks; fewer cost more time and change nothing else.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = word_tokenizer(tokenizer_path), HarmonicPacker(capacity)
+        tokenizer, packer = word_tokenizer(tokenizer_path, cached_parts), HarmonicPacker(capacity)
         sequences = count(TaskContext.get().partitionId() << 40)
 
         def rows(bins: list[list]) -> pa.RecordBatch:
@@ -194,6 +198,7 @@ def pack_documents(
                 done += packer.add((doc, len(ids) + 1), np.append(ids, np.uint32(end_id)))
             yield rows(done)
         yield rows(packer.flush())
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     return texts.mapInArrow(pack, ", ".join(f"{c} {'binary' if c == 'ids' else 'long'}" for c in PIECE_COLUMNS))
