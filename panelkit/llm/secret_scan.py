@@ -29,10 +29,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 MIN_ASSIGNED = 6
 
+#: A declared type, as in ``name: str = "..."``.
+TYPE = r"&?[A-Za-z_][\w.]*(?:\[[^\]\n=]{0,60}\]+|<[^>\n=]{0,60}>+)?\??(?: ?\| ?[A-Za-z_][\w.]*){0,5}"
 PAIR = re.compile(
-    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*)["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
-    r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w$][\w$.+/=-]*))"""
+    rf"""(?<![\w.$-])([A-Za-z_$][\w.$-]*)["']?[ \t]*(?::[ \t]*({TYPE})[ \t]*=(?![=>])|:=|=>|[:=])[ \t]*"""
+    r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]<>=][\w$.+/=-]*))"""
 )
+#: A bare value of a configuration up to white space; a call or an index is code, and ``,name=`` begins the next pair.
+BARE = re.compile(r"""(?![A-Za-z_$][\w$.]*[(\[{])(?:(?![,;&][\w.$-]+["']?[:=])[^\s"'`])*(?<![,;)}\]])""")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How strongly a part of a name says that its value is secret.
 SENSITIVE = {
@@ -62,10 +66,16 @@ def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
     for match in PAIR.finditer(text):
         name, group = match[1], match.lastindex
         span = match.span(group)
-        if group == 4:
-            span = constants.get(match[4], span)
+        if group == 5:
+            alone = match.start() == 0 or text[match.start() - 1].isspace()
+            if alone and (bare := BARE.match(text, span[0])) and bare.end() > span[1]:
+                span = bare.span()
+            else:
+                span = constants.get(match[5], span)
         constants[name] = span
         yield name, *span
+        if match[2]:  # "settings: password=..." looks like a declaration, too
+            yield match[2], *span
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:
@@ -80,7 +90,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             for name, start, end in assigned_literals(text)
             if secret_score(name, text[start:end]) >= MIN_SCORE
         }
-        found += [("literal", *x) for x in literals if not any(a < x[1] and x[0] < b for a, b in known)]
+        found += [("literal", *x) for x in literals if not any(a <= x[0] and x[1] <= b for a, b in known)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

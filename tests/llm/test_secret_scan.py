@@ -31,6 +31,19 @@ def test_constants_are_followed_to_sensitive_names():
     assert literals == ["Zx81-unguessable", "q9!vv#Lmn0pp"]
 
 
+def test_typed_declarations_and_bare_values_are_read_whole():
+    for text, secret in (
+        ('db_pwd: str = "Zx81-unguessable"', "Zx81-unguessable"),
+        ('let dbPwd: string = "Zx81-unguessable";', "Zx81-unguessable"),
+        ('password: str | None = "Zx81-unguessable"', "Zx81-unguessable"),
+        ("DB_PASSWORD=p@ss!w0rd#19", "p@ss!w0rd#19"),
+        ("PASSWORD=abcd1234!XYZ987 ./run", "abcd1234!XYZ987"),
+        ("A=1\nDB_PWD=abcd1234!XYZ987\nB=2", "abcd1234!XYZ987"),
+        ('log: user=bob,db_pwd="Zx81-unguessable"', "Zx81-unguessable"),
+    ):
+        assert secret in [text[a:b] for kind, a, b in find_spans(text) if kind == "literal"], text
+
+
 def test_every_row_comes_back(documents):
     df = documents([(1, f"token={HEX}"), (1, f"token={HEX}"), (2, None), (3, ""), (None, "x" * 200_000)], spans="1")
     rows = find_secrets(df).collect()
