@@ -23,7 +23,11 @@ from panelkit.llm.batches import text_slices
 from panelkit.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style template noscript title datalist iframe object svg math audio video canvas".split())
+UNSEEN = set("head script style template noscript title datalist iframe object audio video canvas".split())
+#: Parts of drawings and formulas that are not shown.
+UNSEEN |= set("metadata desc defs annotation annotation-xml".split())
+#: Any other element, or text, ends a head whose end tag is left out.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset".split())
 BLOCKS = SPACED | set(
     "address article aside body caption dd details dialog div dt figcaption footer form header hgroup hr html legend li "
@@ -128,6 +132,8 @@ class LayoutParser(HTMLParser):
         self.flows, self.tables, self.lists = [Flow()], [], []
 
     def handle_starttag(self, tag, attrs):
+        if self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self._close({"head"}, set())
         ends, limits = IMPLIED_ENDS.get(tag, (set(), set()))
         self._close(ends, limits)
         if tag in BLOCKS:
@@ -151,6 +157,8 @@ class LayoutParser(HTMLParser):
         flow = self.flows[-1]
         if tag == "br":
             flow.end_line(keep_empty=True)
+        elif tag == "text":  # a label of a drawing stands by itself
+            flow.space = True
         elif tag in BLOCKS:
             flow.block(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
         if tag in ("ul", "ol"):
@@ -208,6 +216,8 @@ class LayoutParser(HTMLParser):
         self._close({tag}, set() if tag in ("table", "body", "html") else {"table"} - {tag})
 
     def handle_data(self, data):
+        if self.stack[-1][0] == "head" and data.strip():
+            self._close({"head"}, set())
         _, hidden, pre = self.stack[-1]
         if not hidden and data:
             self.flows[-1].text(data, pre)

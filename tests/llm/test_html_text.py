@@ -13,6 +13,17 @@ def test_layout():
     )
 
 
+def test_head_without_end_tag():
+    assert visible_text("<html><head><title>x</title><h1>Hello</h1><p>there") == "Hello\n\nthere"
+    assert visible_text("<head><meta charset=utf-8><style>p{}</style> plain <b>text</b>") == "plain text"
+
+
+def test_formulas_and_drawings():
+    formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math>"
+    assert visible_text(f"<p>Let {formula} hold") == "Let x=2 hold"
+    assert visible_text("<svg><title>no</title><metadata>no</metadata><path d='M0'/><text>North</text><text>South</text></svg>") == "North South"
+
+
 def test_broken_markup():
     for page in ("</p></td></table>", "<td>cell", "<li>stray", "<table><tr>", "<ul></table></li>", "<", "<!--", "&#xFFFFFFFF;", "<a href='x"):
         visible_text(page)
