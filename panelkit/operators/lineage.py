@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelkit.sources.workspace import new_work_dir
 
+#: Most rows of a narrow table that is sent to every executor, about 100 MB of keys and names.
+BROADCAST_ROWS = 1_000_000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint directory and read it back.
@@ -17,3 +21,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_side(df: DataFrame, name: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, a narrow table, written as one side of a join whose other side should not move.
+
+    Up to ``max_rows`` rows it is broadcast whatever Spark's own limit is; beyond that the join is left to Spark.
+    """
+    side = written(df, name)
+    return F.broadcast(side) if side.count() <= max_rows else side

@@ -8,6 +8,8 @@ aggregates, without materialising the pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ class AmbiguousKeyError(ValueError):
     """A link key is held by more than one row on one side."""
 
 
-def link(a: DataFrame, b: DataFrame, how: str = "inner", require_unique_keys: bool = False) -> DataFrame:
-    """Equi-join on league, season and name key.
+def link(
+    a: DataFrame, b: DataFrame, how: str = "inner", require_unique_keys: bool = False, also: Sequence[str] = ()
+) -> DataFrame:
+    """Equi-join on league, season and name key, and on the ``also`` columns if both tables hold several versions of a season.
 
     With ``require_unique_keys`` the link first checks (one aggregation per
     side) that no non-null key is held by several rows on either side, and
@@ -34,7 +38,7 @@ def link(a: DataFrame, b: DataFrame, how: str = "inner", require_unique_keys: bo
                 raise AmbiguousKeyError(
                     f"{side} side holds key ({r['league']}, {r['season']}, {r['player']!r}) {r['n']} times"
                 )
-    return a.join(b, LINK_KEYS, how)
+    return a.join(b, [*LINK_KEYS, *also], how)
 
 
 def key_counts(df: DataFrame, name: str) -> DataFrame:

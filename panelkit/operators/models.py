@@ -16,6 +16,7 @@ generation and any number of models can score one scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +27,9 @@ from pyspark.sql import types as T
 
 from panelkit.functions.text import quote
 
+VECTOR = "_features"
+FITS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -81,18 +85,23 @@ COEFFICIENT_SCHEMA = T.StructType(
 )
 
 
-def fit_linear(train: DataFrame, features: list[str], spec: ModelSpec, label: str = "label") -> LinearFit:
-    """Fit one penalised linear model on ``train``."""
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(train.select(*features, label))
+def assembled(rows: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
+    """``rows`` with their ``features`` as one vector column, next to the columns to ``keep``."""
+    assembler = VectorAssembler(inputCols=features, outputCol=VECTOR)
+    return assembler.transform(rows.select(*features, *keep)).select(VECTOR, *keep)
+
+
+def fit_assembled(vectors: DataFrame, features: list[str], spec: ModelSpec, label: str = "label") -> LinearFit:
+    """Fit one penalised linear model on rows that ``assembled`` gave."""
     model = LinearRegression(
-        featuresCol="_features",
+        featuresCol=VECTOR,
         labelCol=label,
         regParam=spec.reg_param,
         elasticNetParam=spec.elastic_net,
         maxIter=spec.max_iter,
         tol=spec.tol,
         solver="normal",
-    ).fit(assembled)
+    ).fit(vectors)
     return LinearFit(
         spec=spec,
         features=list(features),
@@ -102,6 +111,20 @@ def fit_linear(train: DataFrame, features: list[str], spec: ModelSpec, label: st
     )
 
 
+def fit_linear(train: DataFrame, features: list[str], spec: ModelSpec, label: str = "label") -> LinearFit:
+    """Fit one penalised linear model on ``train``."""
+    return fit_assembled(assembled(train, features, [label]), features, spec, label)
+
+
+def fit_many(jobs: list[tuple[DataFrame, ModelSpec]], features: list[str], label: str = "label") -> list[LinearFit]:
+    """Fit each ``(vectors, spec)`` of ``jobs`` at the same time, so that the cluster is not idle between short fits.
+
+    All ``vectors`` should be parts of one stored table that ``assembled`` gave.
+    """
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return list(pool.map(lambda job: fit_assembled(job[0], features, job[1], label), jobs))
+
+
 def coefficient_table(spark: SparkSession, fits: list[LinearFit]) -> DataFrame:
     """``(model, feature, ordinal, coefficient)`` with the intercept as ordinal 0."""
     rows = [r for fit in fits for r in fit.coefficient_rows()]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import is_whole_number
+from panelkit.operators.lineage import written_side
 
 SNAPSHOT_KEYS = ("league", "season")
 
@@ -40,14 +41,23 @@ def newest_files(lines: DataFrame, group_cols=SNAPSHOT_KEYS) -> DataFrame:
     )
 
 
-def current_lines(lines: DataFrame, group_cols=SNAPSHOT_KEYS) -> DataFrame:
+def current_files(lines: DataFrame, group_cols=SNAPSHOT_KEYS) -> DataFrame:
+    """The written list of current files, one row per group, for ``current_lines``.
+
+    Its size is then known, so superseded lines are dropped where they are read, before any shuffle.
+    """
+    return written_side(newest_files(lines, group_cols).select(*group_cols, "source_file"), "current_files")
+
+
+def current_lines(lines: DataFrame, group_cols=SNAPSHOT_KEYS, files: DataFrame | None = None) -> DataFrame:
     """Keep only the lines of each group's current file.
 
-    The list of current files has one row per group. Spark broadcasts it if it
-    is small, and splits the lines of a hot file over several tasks otherwise.
+    Without ``files``, the list that ``current_files`` writes, it is part of the plan and no job starts here; Spark
+    then shuffles the lines if it expects the list to be large.
     """
-    current = newest_files(lines, group_cols).select(*group_cols, "source_file")
-    return lines.join(current, [*group_cols, "source_file"], "left_semi")
+    if files is None:
+        files = newest_files(lines, group_cols).select(*group_cols, "source_file")
+    return lines.join(files, [*group_cols, "source_file"], "left_semi")
 
 
 def drop_header_lines(lines: DataFrame, line_number_col: str) -> DataFrame:

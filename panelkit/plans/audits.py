@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import is_decimal_numeral, is_whole_number, parse_decimal
 from panelkit.operators.dedup import keep_first
-from panelkit.operators.snapshots import current_lines, drop_header_lines, season_start_year
+from panelkit.operators.lineage import written_side
+from panelkit.operators.snapshots import current_files, current_lines, drop_header_lines, season_start_year
 from panelkit.plans.league import clean_league, write_partitioned
 from panelkit.plans.provider import PLAYER_KEYS, stint_preference, type_provider_lines
 from panelkit.sources.schemas import (
@@ -163,7 +164,7 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad, good = split_bad_lines(read_table(spark, tables_dir, "league_players"))
     quarantine = work_dir(spark, "quarantine", tables_dir)
     bad.write.mode("overwrite").parquet(quarantine)
-    write_partitioned(clean_league(good), work_dir(spark, "clean_good_lines", tables_dir))
+    write_partitioned(clean_league(good, files=current_files(good)), work_dir(spark, "clean_good_lines", tables_dir))
     return spark.read.parquet(quarantine).select("source_file", "row_index", "reason")
 
 
@@ -191,7 +192,7 @@ def snapshot_diff(lines: DataFrame) -> DataFrame:
     ).unionByName(
         pairs.select("league", "season", F.col("previous_file").alias("source_file"), F.lit("prev").alias("_side"))
     )
-    body = drop_header_lines(lines, "rk").join(chosen, ["league", "season", "source_file"])
+    body = drop_header_lines(lines, "rk").join(written_side(chosen, "compared_files"), ["league", "season", "source_file"])
     one = keep_first(type_provider_lines(body, ADVANCED_MEASURES), [*PLAYER_KEYS, "_side"], stint_preference())
     cur = one.where("_side = 'cur'").select(
         *PLAYER_KEYS, F.lit(1).alias("_c"), *[F.col(m).alias(f"c_{m}") for m in ADVANCED_MEASURES]
@@ -228,7 +229,7 @@ def stint_totals(lines: DataFrame) -> DataFrame:
     costs no hot task): the chosen total line is the one with most games, the
     other lines are the id's totals minus that line.
     """
-    body = drop_header_lines(current_lines(lines), "rk").dropDuplicates()
+    body = drop_header_lines(current_lines(lines, files=current_files(lines)), "rk").dropDuplicates()
     typed = type_provider_lines(body, ["g", "mp"])
     is_tot = F.col("tm") == "TOT"
     preference = F.struct(

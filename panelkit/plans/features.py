@@ -7,16 +7,16 @@ shares as the label. Pairs with a missing or non-finite value are dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.features import finite_rows
 from panelkit.operators.link import link
-from panelkit.operators.snapshots import in_seasons
-from panelkit.plans.league import clean_league, read_partitioned, write_partitioned
-from panelkit.plans.provider import clean_provider
-from panelkit.sources.tables import advanced_lines, league_lines, pergame_lines
-from panelkit.sources.workspace import new_work_dir
+from panelkit.plans.league import cleaned_league, read_partitioned, write_partitioned
+from panelkit.plans.provider import cleaned_provider
+from panelkit.sources.workspace import work_dir
 
 # Features in vector order: the league's 20, then the provider's 18.
 LEAGUE_FEATURES = [
@@ -38,25 +38,30 @@ FEATURE_TABLE_COLUMNS = [
 ]
 
 
-def linked_features(league_clean: DataFrame, provider_clean: DataFrame, min_games: float = MIN_GAMES) -> DataFrame:
-    """Identifiers, the 38 scalar feature columns and ``label``, one row per kept pair."""
+def linked_features(
+    league_clean: DataFrame,
+    provider_clean: DataFrame,
+    min_games: float = MIN_GAMES,
+    also: Sequence[str] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Identifiers, the 38 scalar feature columns and ``label``, one row per kept pair.
+
+    Pairs agree in the ``also`` columns too; further league columns to ``keep`` come last.
+    """
     a = league_clean.where(F.col("gp") >= min_games).select(
-        "league", "season", "player", "row_index", "team", *LEAGUE_FEATURES
+        "league", "season", "player", "row_index", "team", *LEAGUE_FEATURES, *also, *keep
     )
     b = provider_clean.select(
         "league", "season", "player", "player_additional", "pos",
-        *PROVIDER_FEATURES, F.col(LABEL_SOURCE).alias("label"),
+        *PROVIDER_FEATURES, F.col(LABEL_SOURCE).alias("label"), *also,
     )
-    return finite_rows(link(a, b), FEATURES).select(*ID_COLUMNS, *FEATURES, "label")
+    return finite_rows(link(a, b, also=also), FEATURES).select(*ID_COLUMNS, *FEATURES, "label", *keep)
 
 
 def linked_features_from_tables(spark: SparkSession, tables_dir: str, seasons=None) -> DataFrame:
     return linked_features(
-        clean_league(in_seasons(league_lines(spark, tables_dir), seasons), min_games=MIN_GAMES),
-        clean_provider(
-            in_seasons(advanced_lines(spark, tables_dir), seasons),
-            in_seasons(pergame_lines(spark, tables_dir), seasons),
-        ),
+        cleaned_league(spark, tables_dir, seasons, min_games=MIN_GAMES), cleaned_provider(spark, tables_dir, seasons)
     )
 
 
@@ -69,6 +74,6 @@ def as_feature_table(rows: DataFrame) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the feature table, write it partitioned by season and return what was written."""
-    path = new_work_dir(spark, "feature_table")
+    path = work_dir(spark, "feature_table", tables_dir)
     write_partitioned(as_feature_table(linked_features_from_tables(spark, tables_dir)), path)
     return read_partitioned(spark, path, FEATURE_TABLE_COLUMNS)

@@ -8,12 +8,14 @@ percentage and winner flag are derived.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import flag_greater, guarded_ratio, parse_decimal
 from panelkit.functions.text import name_key
-from panelkit.operators.snapshots import current_lines, drop_header_lines, in_seasons, season_start_year
+from panelkit.operators.snapshots import current_files, current_lines, drop_header_lines, in_seasons, season_start_year
 from panelkit.sources.schemas import LEAGUE_MEASURES
 from panelkit.sources.tables import league_lines
 from panelkit.sources.workspace import work_dir
@@ -26,13 +28,13 @@ CLEAN_LEAGUE_COLUMNS = (
 )
 
 
-def current_league_lines(lines: DataFrame) -> DataFrame:
+def current_league_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Raw text lines of each league-season's current file, headers and copies removed."""
-    return drop_header_lines(current_lines(lines), "row_index").dropDuplicates()
+    return drop_header_lines(current_lines(lines, files=files), "row_index").dropDuplicates()
 
 
-def type_league_lines(lines: DataFrame) -> DataFrame:
-    """Typed projection of raw league lines (no filtering)."""
+def type_league_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed projection of raw league lines (no filtering), followed by further columns to ``keep``."""
     measures = {m: parse_decimal(m) for m in LEAGUE_MEASURES}
     typed = lines.select(
         "league",
@@ -42,26 +44,34 @@ def type_league_lines(lines: DataFrame) -> DataFrame:
         name_key("player").alias("player"),
         F.lower("team").alias("team"),
         *[col.alias(m) for m, col in measures.items()],
+        *keep,
     )
     return typed.withColumns(
         {
             "win_pct": guarded_ratio("w", "gp", 4),
             "winner": flag_greater("w", "l"),
         }
-    ).select(*CLEAN_LEAGUE_COLUMNS)
+    ).select(*CLEAN_LEAGUE_COLUMNS, *keep)
 
 
-def clean_league(lines: DataFrame, min_games: float | None = None) -> DataFrame:
+def clean_league(lines: DataFrame, min_games: float | None = None, files: DataFrame | None = None) -> DataFrame:
     """One typed row per current league line, keyed by league, season and row_index.
 
-    ``min_games`` drops lines with fewer games before the more costly steps.
+    ``min_games`` drops lines with fewer games before the more costly steps. Jobs over large tables pass the
+    ``files`` of ``current_files``.
     """
-    current = current_lines(lines)
+    current = current_lines(lines, files=files)
     if min_games is not None:
         current = current.where(parse_decimal("gp") >= min_games)
     return type_league_lines(drop_header_lines(current, "row_index").dropDuplicates())
 
 
+def cleaned_league(spark: SparkSession, tables_dir: str, seasons=None, min_games: float | None = None) -> DataFrame:
+    """The cleaned league table of ``seasons`` (all when None)."""
+    lines = in_seasons(league_lines(spark, tables_dir), seasons)
+    return clean_league(lines, min_games, current_files(lines))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "season") -> None:
     """Write a cleaned table as Parquet partitioned by season, replacing earlier output."""
     df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
@@ -79,7 +89,7 @@ def clean_league_stats(spark: SparkSession, tables_dir: str, output: str | None
     table lies in the work area, in one place for each ``tables_dir``.
     """
     output = output or work_dir(spark, "clean_league_stats", tables_dir)
-    write_partitioned(clean_league(league_lines(spark, tables_dir)), output)
+    write_partitioned(cleaned_league(spark, tables_dir), output)
     return read_partitioned(spark, output, CLEAN_LEAGUE_COLUMNS)
 
 
@@ -89,7 +99,7 @@ def fill_missing(cleaned: DataFrame, value: float = 0.0) -> DataFrame:
 
 
 def fill_missing_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fill_missing(clean_league(league_lines(spark, tables_dir)))
+    return fill_missing(cleaned_league(spark, tables_dir))
 
 
 def season_range(lines: DataFrame, first: int, last: int) -> DataFrame:
@@ -100,7 +110,7 @@ def season_range(lines: DataFrame, first: int, last: int) -> DataFrame:
     the file list shrink to the requested seasons.
     """
     wanted = in_seasons(lines, range(first, last + 1))
-    return current_league_lines(wanted).withColumn("period", season_start_year("season"))
+    return current_league_lines(wanted, current_files(wanted)).withColumn("period", season_start_year("season"))
 
 
 def season_range_scan(spark: SparkSession, tables_dir: str, first: int = 2019, last: int = 2022) -> DataFrame:

@@ -13,14 +13,14 @@ from panelkit.functions.numbers import is_whole_number, round_half_up
 from panelkit.functions.text import name_key
 from panelkit.operators.lineage import written
 from panelkit.operators.link import LINK_KEYS, key_counts, link, unambiguous_pairs
-from panelkit.plans.league import clean_league
-from panelkit.plans.provider import clean_advanced
+from panelkit.plans.league import cleaned_league
+from panelkit.plans.provider import cleaned_advanced
 from panelkit.sources.tables import advanced_lines, league_lines
 
 
 def cleaned_sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both cleaned sources; the reports need none of the provider's per-game values."""
-    return clean_league(league_lines(spark, tables_dir)), clean_advanced(advanced_lines(spark, tables_dir))
+    return cleaned_league(spark, tables_dir), cleaned_advanced(spark, tables_dir)
 
 
 def coverage(a: DataFrame, b: DataFrame) -> DataFrame:

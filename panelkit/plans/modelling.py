@@ -8,6 +8,7 @@ linking plan. Jobs that compare models score all of them in one scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,10 @@ from panelkit.operators.models import (
     RIDGE,
     LinearFit,
     ModelSpec,
+    assembled,
     coefficient_table,
     fit_linear,
+    fit_many,
 )
 from panelkit.operators.ranking import rank_all, top_k, top_k_per_group
 from panelkit.plans.features import FEATURES, linked_features_from_tables
@@ -131,7 +134,13 @@ def _model_metrics(test: DataFrame, fits: dict[str, LinearFit]) -> DataFrame:
 
 def preset_fits(train: DataFrame) -> dict[str, LinearFit]:
     """The linear, ridge and lasso presets fitted on the same training rows."""
-    return {spec.name: fit_on(train, spec) for spec in (LINEAR, RIDGE, LASSO)}
+    return fits_on(train, (LINEAR, RIDGE, LASSO))
+
+
+def fits_on(train: DataFrame, specs: Iterable[ModelSpec]) -> dict[str, LinearFit]:
+    """One fit for each of ``specs``, by name, on one stored table of feature vectors."""
+    vectors = written(assembled(train, FEATURES, ["label"]), "feature_vectors")
+    return {fit.spec.name: fit for fit in fit_many([(vectors, spec) for spec in specs], FEATURES)}
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,14 +163,15 @@ def rolling_season_backtest(spark: SparkSession, tables_dir: str, first: int = 2
     Every row belongs to one test season, so one scan scores all seasons.
     """
     rows = feature_rows(spark, tables_dir, seasons=None)
-    sizes = {r["season"]: r["count"] for r in rows.groupBy("season").count().collect()}
+    vectors = written(assembled(rows, FEATURES, ["season", "label"]), "feature_vectors")
+    sizes = {r["season"]: r["count"] for r in vectors.groupBy("season").count().collect()}
+    past = {season: sum(n for s, n in sizes.items() if s < season) for season in range(first, last + 1) if season in sizes}
+    tested = [season for season, n in past.items() if n]
+    fits = fit_many([(vectors.where(F.col("season") < season), RIDGE) for season in tested], FEATURES)
     prediction, n_train = F.lit(None).cast("double"), F.lit(None).cast("long")
-    for season in range(first, last + 1):
-        past = sum(n for s, n in sizes.items() if s < season)
-        if past and season in sizes:
-            fit = fit_on(rows.where(F.col("season") < season), RIDGE)
-            prediction = F.when(F.col("season") == season, fit.prediction()).otherwise(prediction)
-            n_train = F.when(F.col("season") == season, F.lit(past)).otherwise(n_train)
+    for season, fit in zip(tested, fits, strict=True):
+        prediction = F.when(F.col("season") == season, fit.prediction()).otherwise(prediction)
+        n_train = F.when(F.col("season") == season, F.lit(past[season])).otherwise(n_train)
     scored = rows.select(F.col("season").alias("test_season"), "label", prediction.alias("prediction"), n_train.alias("n_train"))
     metrics = regression_metrics(scored.where("n_train IS NOT NULL"), ["test_season", "n_train"])
     return metrics.select("test_season", "n_train", F.col("n_test").cast("long"), "rmse", "r2")
@@ -173,12 +183,10 @@ REG_PARAM_GRID = (0.0, 0.001, 0.01, 0.1, 1.0)
 def regparam_sweep(spark: SparkSession, tables_dir: str, grid=REG_PARAM_GRID) -> DataFrame:
     """Holdout error of ridge and lasso over a grid of penalties, with non-zero counts."""
     train, test = split(feature_rows(spark, tables_dir))
-    fits, about = {}, []
-    for model, base in (("ridge", RIDGE), ("lasso", LASSO)):
-        for penalty in grid:
-            name = f"{model}_{len(fits)}"
-            fits[name] = fit_on(train, replace(base, name=name, reg_param=penalty))
-            about.append((name, model, penalty, sum(abs(c) > 1e-6 for c in fits[name].coefficients)))
+    bases = {"ridge": RIDGE, "lasso": LASSO}
+    tried = {f"{model}_{k}": (model, penalty) for model in bases for k, penalty in enumerate(grid)}
+    fits = fits_on(train, [replace(bases[m], name=name, reg_param=penalty) for name, (m, penalty) in tried.items()])
+    about = [(name, *tried[name], sum(abs(c) > 1e-6 for c in fit.coefficients)) for name, fit in fits.items()]
     named = spark.createDataFrame(about, "name string, model string, reg_param double, n_nonzero int")
     metrics = _model_metrics(test, fits).withColumnRenamed("model", "name")
     return metrics.join(named, "name").select("model", "reg_param", "rmse", "r2", "n_nonzero")

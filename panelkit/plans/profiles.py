@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.profile import approx_profile, exact_profile, unpivot_measures, value_counts
-from panelkit.operators.snapshots import in_seasons
-from panelkit.plans.league import clean_league
-from panelkit.plans.provider import clean_advanced
+from panelkit.plans.league import cleaned_league
+from panelkit.plans.provider import cleaned_advanced
 from panelkit.sources.schemas import ADVANCED_MEASURES, LEAGUE_MEASURES
-from panelkit.sources.tables import advanced_lines, league_lines
 
 TRAIN_SEASONS = (2019, 2020, 2021, 2022)
 TEST_SEASON = 2023
@@ -28,37 +26,32 @@ def league_profile_by_split(cleaned: DataFrame, value_type: str = "double") -> D
     return exact_profile(long, ["split"])
 
 
-def _split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw league lines of the split seasons only; snapshots are per season, so this is exact."""
-    return in_seasons(league_lines(spark, tables_dir), [*TRAIN_SEASONS, TEST_SEASON])
-
-
 def profile_league_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact statistics of the 21 league measures for the training and test seasons."""
-    return league_profile_by_split(clean_league(_split_lines(spark, tables_dir)))
+    return league_profile_by_split(cleaned_league(spark, tables_dir, [*TRAIN_SEASONS, TEST_SEASON]))
 
 
 def profile_league_float32(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``profile_league_by_split`` with each value first held as a 32-bit float."""
-    return league_profile_by_split(clean_league(_split_lines(spark, tables_dir)), value_type="float")
+    return league_profile_by_split(cleaned_league(spark, tables_dir, [*TRAIN_SEASONS, TEST_SEASON]), value_type="float")
 
 
 def profile_league_by_league_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = clean_league(league_lines(spark, tables_dir))
+    cleaned = cleaned_league(spark, tables_dir)
     long = unpivot_measures(cleaned, ["league", "season"], LEAGUE_MEASURES)
     return exact_profile(long, ["league", "season"])
 
 
 def profile_provider_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, sketch median and standard deviation of the 23 advanced measures per season."""
-    long = unpivot_measures(clean_advanced(advanced_lines(spark, tables_dir)), ["season"], ADVANCED_MEASURES)
+    long = unpivot_measures(cleaned_advanced(spark, tables_dir), ["season"], ADVANCED_MEASURES)
     return approx_profile(long, ["season"]).select(
         "season", F.col("column_name").alias("field"), "mean", "median", "stddev"
     )
 
 
 def approx_median_by_league_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    long = unpivot_measures(clean_advanced(advanced_lines(spark, tables_dir)), ["league", "season"], ADVANCED_MEASURES)
+    long = unpivot_measures(cleaned_advanced(spark, tables_dir), ["league", "season"], ADVANCED_MEASURES)
     return approx_profile(long, ["league", "season"]).select(
         "league", "season", F.col("column_name").alias("field"), F.col("n").cast("long"), "median"
     )
@@ -66,7 +59,7 @@ def approx_median_by_league_season(spark: SparkSession, tables_dir: str) -> Data
 
 def value_counts_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of every distinct value (null included) of each league measure."""
-    long = unpivot_measures(clean_league(league_lines(spark, tables_dir)), [], LEAGUE_MEASURES)
+    long = unpivot_measures(cleaned_league(spark, tables_dir), [], LEAGUE_MEASURES)
     return value_counts(long, []).select("column_name", "value", F.col("n").cast("long"))
 
 
@@ -89,5 +82,5 @@ def profile_provider_exact_by_season(spark: SparkSession, tables_dir: str) -> Da
     The exact counterpart of ``profile_provider_by_season``, with the league
     profile's rounding and mode rules, so the two providers' profiles read alike.
     """
-    long = unpivot_measures(clean_advanced(advanced_lines(spark, tables_dir)), ["season"], ADVANCED_MEASURES)
+    long = unpivot_measures(cleaned_advanced(spark, tables_dir), ["season"], ADVANCED_MEASURES)
     return exact_profile(long, ["season"])

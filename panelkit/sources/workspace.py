@@ -37,5 +37,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str, source: str) -> str:
-    """The folder path of a job's output for one ``source``, the same in every run of a session."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"
+    """The folder path of a job's output for one ``source``, the same in every run.
+
+    It lies directly below ``spark.checkpoint.dir``, as Spark's own checkpoint folder has a new name in each session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"

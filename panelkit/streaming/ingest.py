@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelkit.operators.snapshots import current_files
 from panelkit.plans.league import clean_league
 from panelkit.plans.provider import clean_provider
 from panelkit.sources.schemas import ADVANCED_LINE_SCHEMA, LEAGUE_LINE_SCHEMA, PERGAME_LINE_SCHEMA
@@ -42,7 +43,8 @@ class LeagueIngest:
         return _start(stream, self.store.apply, checkpoint, available_now)
 
     def table(self) -> DataFrame:
-        return clean_league(self.store.lines())
+        lines = self.store.lines()
+        return clean_league(lines, files=current_files(lines))
 
 
 class ProviderIngest:
@@ -72,4 +74,5 @@ class ProviderIngest:
         return _start(self.union(advanced, pergame), self.apply_batch, checkpoint, available_now)
 
     def table(self) -> DataFrame:
-        return clean_provider(self.advanced.lines(), self.pergame.lines())
+        lines = [self.advanced.lines(), self.pergame.lines()]
+        return clean_provider(*lines, *map(current_files, lines))

@@ -4,7 +4,7 @@ import pytest
 
 import compare
 from panelkit.operators.dedup import keep_first
-from panelkit.plans.league import clean_league
+from panelkit.plans.league import clean_league, clean_league_stats
 from panelkit.plans.provider import clean_provider, stint_preference
 from panelkit.sources.tables import advanced_lines, league_lines, pergame_lines
 
@@ -77,3 +77,16 @@ def test_superseded_and_repeated_lines(spark):
         (2, None, None, 0.0, 0),
     ]
     assert out[0].season == 2019 and out[0].team == "abc"
+
+
+def test_the_next_session_replaces_the_cleaned_table(spark, sf001):
+    first = set(clean_league_stats(spark, sf001).inputFiles())
+    root = spark.conf.get("spark.checkpoint.dir")
+    context = spark.sparkContext
+    old = context.getCheckpointDir()
+    context.setCheckpointDir(f"{root}/of-another-session")  # as every session starts with a checkpoint folder of its own
+    try:
+        second = set(clean_league_stats(spark, sf001).inputFiles())
+    finally:
+        context.setCheckpointDir(old or root)
+    assert {f.rsplit("/", 2)[0] for f in first} == {f.rsplit("/", 2)[0] for f in second} and not first & second
