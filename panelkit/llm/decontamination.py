@@ -7,6 +7,9 @@ the benchmark are hash-joined with those of all documents. Where most windows of
 a question are found, the words behind its placeholders are compared: in a copy with
 other parameters, each old value has one new value throughout.
 
+Short questions, arithmetic and text in scripts without spaces have no window with enough plain words. They are looked
+up as they stand, by windows of literal words, where each character of such a script is a word.
+
 Everything here is made of DataFrame functions.
 """
 
@@ -28,6 +31,10 @@ UNITS = (
     "metres inches feet yards grams kilograms pounds ounces liters litres dollars euros cents percent degrees"
 ).split()
 NUMBER, UNIT, NAME = 1, 2, 3
+#: Fewer literal words are too common to show that a document holds the question.
+MIN_LITERAL = 3
+_NO_SPACES = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+LITERAL_WORD = rf"[{_NO_SPACES}]|[\p{{L}}\p{{N}}&&[^{_NO_SPACES}]]+"
 
 
 def words_of(text: Column) -> Column:
@@ -69,6 +76,38 @@ def _plain_enough(template: str) -> Column:
     return F.size(F.filter(words, lambda word: ~word.isin(NUMBER, UNIT, NAME))) >= MIN_PLAIN
 
 
+def _literal_windows(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
+    """``key``, ``n_literal`` words, and ``width``, ``at`` and ``hash`` of each window of literal words of ``text``."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(LITERAL_WORD), F.lit(0))
+    found = texts.select(key, words.alias("words"), F.explode(F.array(*map(F.lit, widths))).alias("width"))
+    found = found.withColumn("n_literal", F.size("words")).where("n_literal >= width")
+
+    def window(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.xxhash64(F.slice("words", at + 1, F.col("width"))).alias("hash"))
+
+    starts = F.sequence(F.lit(0), F.col("n_literal") - F.col("width"))
+    return found.select(key, "n_literal", "width", F.inline(F.transform(starts, window)).alias("at", "hash"))
+
+
+def _verbatim(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id`` and ``item_id`` where one of ``texts`` holds all literal words of an item in a row."""
+    widths = list(range(MIN_LITERAL, WINDOW + 1))
+    asked = _literal_windows(items, "item_id", widths).where(F.col("width") == F.least("n_literal", F.lit(WINDOW)))
+    asked = written(asked.withColumnRenamed("at", "item_at"), "literal-windows")
+    used = [row["width"] for row in asked.select("width").distinct().collect()]
+    if not used:
+        return texts.where("false").select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"))
+    windows = _literal_windows(texts, "doc_id", used).drop("n_literal")
+    return (
+        windows.join(asked, ["width", "hash"])
+        .groupBy("doc_id", "item_id", "n_literal", "width", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.countDistinct("item_at").alias("n"))
+        .where(F.col("n") == F.col("n_literal") - F.col("width") + 1)
+        .select("doc_id", "item_id")
+        .distinct()
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -81,8 +120,8 @@ def find_leaks(
 
     ``share`` is the share of the item's windows that the document holds,
     ``consistency`` the share of its slots whose values map to one value each, and
-    ``exact`` says whether no slot has another value. Items with fewer than five words
-    (or too few that are no placeholders) cannot be found; null texts count as empty, rows
+    ``exact`` says whether no slot has another value. Items without a window of enough plain words are found where all
+    their words stand in a row; those of one or two words are not looked up. Null texts count as empty, rows
     without an id are not reported, repeated rows are reported once, and an empty table gives no rows.
     """
     items = (
@@ -101,6 +140,8 @@ def find_leaks(
     keys = written(windows.union(nameless).distinct(), "benchmark-windows")
     items = items.join(keys.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows")), "item_id")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    others = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).dropna()
+    literal = _verbatim(texts, others.dropDuplicates(["item_id"]).join(keys.select("item_id").distinct(), "item_id", "left_anti"))
     windows = with_template(texts.select("doc_id", words_of(F.col("text")).alias("words")), "words").select(
         "doc_id", F.inline(_windows("template")).alias("at", "key")
     )
@@ -141,6 +182,7 @@ def find_leaks(
         )
         .where(F.col("consistency") >= MIN_CONSISTENT)
         .dropDuplicates(["doc_id", "item_id"])
+        .union(literal.select("doc_id", "item_id", F.lit(1.0), F.lit(1.0), F.lit(True)))
     )
 
 

@@ -11,7 +11,9 @@ reported if its target name and its characters make it likely to be a secret.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -85,12 +87,15 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         known = sorted((start, end) for _, start, end in found)
+        starts, furthest = [start for start, _ in known], list(accumulate((end for _, end in known), max))
         literals = {
             (start, end)
             for name, start, end in assigned_literals(text)
             if secret_score(name, text[start:end]) >= MIN_SCORE
         }
-        found += [("literal", *x) for x in literals if not any(a <= x[0] and x[1] <= b for a, b in known)]
+        # A literal lies in a known span if one that starts no later ends no earlier.
+        at = {x: bisect_right(starts, x[0]) - 1 for x in literals}
+        found += [("literal", *x) for x, k in at.items() if k < 0 or furthest[k] < x[1]]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -122,7 +127,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return find_secrets(read_table(spark, tables_dir, "documents")).select(
         "doc_id",
-        *map(number, KINDS),
+        *(number(kind) for kind in KINDS if kind != "literal"),
         F.sha2(listed(F.filter("spans", lambda x: x.kind != "literal")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        number("literal"),
     )

@@ -26,6 +26,8 @@ from panelkit.sources.tables import read_table
 BITS, ORDERS = 18, (3, 4, 5)
 #: Most labelled texts that a model is trained on; they are drawn by a hash of their ids.
 TRAINING_ROWS = 12_000
+#: Each of them sends its counts of all n-grams to one task, so their number does not grow with the input.
+TRAINING_PARTITIONS = 8
 #: N-grams that keep a weight.
 SELECTED = 1_024
 REGULARISATION, ITERATIONS = 1e-4, 50
@@ -80,6 +82,7 @@ def fit_toxicity(
 
     rows = (
         labelled_texts(docs, labels, id_col, text_col, label_col, max_rows)
+        .repartition(TRAINING_PARTITIONS)
         .select("label", F.udf(features, VectorUDT())("text").alias("features"))
         .persist()
     )

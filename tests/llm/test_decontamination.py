@@ -34,3 +34,13 @@ def test_odd_tables(spark, documents):
     df = documents([(1, QUESTION), (1, QUESTION), (None, QUESTION)])
     assert find_leaks(df, benchmark).count() == 1
     assert drop_leaks(df, benchmark).count() == 1
+
+
+def test_questions_without_plain_windows_are_found_as_they_stand(spark, documents):
+    items = {1: "Who wrote Hamlet?", 2: "Compute 17 * 23 + 4 * 9", 3: "地球から月までの距離は何キロですか", 4: "Anna", 5: "?", 6: "Anna Bert Carla Dora Emil Fritz"}
+    benchmark = spark.createDataFrame(items.items(), "item_id long, text string")
+    texts = {i: f"{prose(i, 50)}. {text} {prose(i + 50, 50)}" for i, text in items.items()}
+    texts |= {10: "who wrote it? Hamlet", 11: "compute 17 23 9 4", 12: "月までの距離", 13: None, 14: "前の" + items[3] + "後の", 15: "Anna Bert Carla Dora Emil"}
+    texts |= {16: "who wrote hamlet " * 2000}
+    found = find_leaks(documents(texts.items()), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.where("exact").collect()} == {(1, 1), (16, 1), (2, 2), (3, 3), (14, 3), (6, 6)}
