@@ -1,17 +1,20 @@
 """Drop lines whose template recurs across documents.
 
-Lines are parsed as log parsers do it: a tree of fixed depth sorts them by their
-number of words and their leading words, words with digits count as variable, and
-lines of a leaf share a template if they agree in all words or in one half of the
-line (the other half is then a variable field). A template that many unrelated
-documents hold is boilerplate.
+Lines are parsed as log parsers do it. A tree of fixed depth sorts them by their number
+of words and their leading words, and once more by their last words, so that a field may
+stand at either end. Within a leaf, a word that a good part of the lines hold at one place is fixed there,
+and all others are variable fields, as words with digits always are. The fixed words are the
+template; one that many unrelated documents hold is boilerplate.
+
+Ordinary sentences can also begin alike. A template with fields therefore needs many fixed words, or
+must account for a good part of all lines, long or short, that begin (or end) with its words.
 
 Copies of one document share all their lines, which says nothing about the lines.
-Each document therefore carries two min-hashes of its words, which copies share,
-and a template counts once for each different pair of them.
+Each document carries three min-hashes of its word triples. Documents that agree in two of them are
+copies, and each counts as its share of their group.
 
-Everything here is made of DataFrame functions; hot templates are summed before
-the shuffle.
+Everything here is made of DataFrame functions. Hot templates are summed before
+the shuffle, and a leaf keeps few fixed words for each place.
 """
 
 from __future__ import annotations
@@ -23,27 +26,125 @@ from panelkit.llm.columns import unused
 from panelkit.llm.storage import written
 from panelkit.sources.tables import read_table
 
-#: A template recurs if so many unrelated documents hold it ...
+#: A template recurs if so many unrelated documents hold it.
 MIN_DOCUMENTS = 5
-#: ... and they are at least this share of all documents that hold it.
-MIN_UNRELATED = 0.3
-#: Shorter lines are left alone; half a line is a template of its own from the second length on.
-MIN_WORDS, MIN_WORDS_FOR_FIELDS = 3, 8
-LEADING_WORDS = 2
+#: Up to this share of a group of near copies have min-hashes of their own and seem unrelated.
+STRAY_COPIES = 0.05
+#: Words that lead to a leaf, and how many do in lines of ``LONG_LINE`` words or more.
+LEADING_WORDS, LEADING_WORDS_OF_LONG, LONG_LINE = 2, 3, 8
+#: A word is fixed at its place if this share of the leaf's documents hold it there.
+FIXED_IN = 0.1
+#: Least share of fixed words in a template. With fewer than ``MANY_FIXED`` of them,
+#: the template must also account for ``ALIKE`` of the lines that begin or end with its words.
+MIN_FIXED, MANY_FIXED, ALIKE = 0.5, 6, 0.3
+
+#: Stands for a word with digits.
+VARIABLE = 0
+
 
+def _words(line: Column) -> Column:
+    """Hashes of a line's words, 0 for those with digits; a line without letters has none."""
+    hashed = F.transform(F.split(line, " "), lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(F.hash(w)))
+    return F.when(line.rlike(r"\p{L}"), hashed).otherwise(F.array().cast("array<int>"))
 
-def _template_keys(words: Column) -> Column:
-    """The tree's leaf and template of a line as hashes: all words, only the second half, only the first."""
+
+def _keys(words: Column) -> Column:
+    """A line's whole template, its two leaves, and its first and last words whatever its length."""
     n = F.size(words)
-    half = (n / 2).cast("int")
-    whole = F.xxhash64(F.lit("all"), words)
-    second = F.xxhash64(F.lit("second"), n, F.slice(words, 1, LEADING_WORDS), F.slice(words, half + 1, n))
-    first = F.xxhash64(F.lit("first"), n, F.slice(words, 1, half))
-    return (
-        F.when(n >= MIN_WORDS_FOR_FIELDS, F.array(whole, second, first))
-        .when(n >= MIN_WORDS, F.array(whole))
-        .otherwise(F.array().cast("array<bigint>"))
+    fixed = F.size(F.array_remove(words, VARIABLE))
+    depth = F.when(n >= LONG_LINE, LEADING_WORDS_OF_LONG).otherwise(LEADING_WORDS)
+    ends = {
+        "front": F.xxhash64(F.lit("front"), n, F.slice(words, 1, depth)),
+        "back": F.xxhash64(F.lit("back"), n, F.slice(words, -depth, depth)),
+        "first": F.xxhash64(F.lit("first"), F.slice(words, 1, LEADING_WORDS)),
+        "last": F.xxhash64(F.lit("last"), F.slice(words, -LEADING_WORDS, LEADING_WORDS)),
+    }
+    return F.struct(
+        F.when((fixed > 0) & (fixed >= MIN_FIXED * n), F.xxhash64(F.lit("whole"), words)).alias("whole"),
+        *(F.when(n > LEADING_WORDS, key).alias(name) for name, key in ends.items()),
+    )
+
+
+def _parsed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row``, ``doc_id``, the ``words`` and ``keys`` of each line, and the ``agreements`` that copies share."""
+    split = docs.select(
+        F.col(id_col).alias("doc_id"),
+        F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), _words).alias("words"),
+    )
+    flat = split.select("*", F.flatten("words").alias("all"))
+    triples = F.transform("all", lambda w, at: F.xxhash64(w, F.get("all", at + 1), F.get("all", at + 2)))
+    hashed = flat.select("doc_id", "words", triples.alias("triples"))
+    other_order = F.transform("triples", lambda x: x.bitwiseXOR(F.lit(0x2AAAAAAAAAAAAAAA)))
+    least = hashed.select(
+        "doc_id", "words",
+        F.array_min("triples").alias("a"), F.array_max("triples").alias("b"), F.array_min(other_order).alias("c"),
+    )
+    pairs = [F.xxhash64(F.lit(x + y), x, y) for x, y in ("ab", "ac", "bc")]
+    return least.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id", "words", F.transform("words", _keys).alias("keys"), F.array(*pairs).alias("agreements"),
+    )
+
+
+def _with_weights(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with ``weight``, one divided by the number of a document's copies."""
+    agreements = parsed.select("row", F.explode("agreements").alias("agreement"))
+    groups = written(agreements.groupBy("agreement").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    copied = agreements.join(groups, "agreement").groupBy("row").agg(F.max("copies").alias("copies"))
+    return parsed.join(written(copied, "copied-documents"), "row", "left").withColumn(
+        "weight", 1 / F.coalesce("copies", F.lit(1))
+    )
+
+
+def _unrelated() -> list[Column]:
+    """The number of unrelated documents among those of a group, and of all."""
+    return [F.round(F.sum("weight")).cast("long").alias("documents"), F.count("*").alias("copies")]
+
+
+def _recurs(min_documents: int) -> Column:
+    return (F.col("documents") >= min_documents) & (F.col("documents") >= STRAY_COPIES * F.col("copies"))
+
+
+def _with_fields(lines: DataFrame, often: DataFrame, min_documents: int) -> DataFrame:
+    """``doc_id``, ``line``, ``template`` and ``documents`` of the lines whose template has variable words."""
+    sides = F.array(
+        F.struct(F.col("key.front").alias("leaf"), F.col("key.first").alias("begin")),
+        F.struct(F.col("key.back").alias("leaf"), F.col("key.last").alias("begin")),
+    )
+    placed = F.transform("words", lambda w, at: F.when(w != VARIABLE, F.hash(at, w)))
+    sorted_in = lines.where("key.front IS NOT NULL").select("row", "doc_id", "line", "weight", "words", F.explode(sides).alias("side"))
+    crowded = written(
+        sorted_in.select("row", "doc_id", "line", "weight", "words", "side.*")
+        .join(often.select(F.col("key").alias("leaf"), F.col("documents").alias("in_leaf")), "leaf")
+        .select("row", "doc_id", "line", "weight", "leaf", "begin", "in_leaf", F.filter(placed, F.isnotnull).alias("placed"), F.size("words").alias("n")),
+        "crowded-leaves",
     )
+    fixed = (
+        crowded.select("leaf", "in_leaf", "weight", F.explode("placed").alias("word"))
+        .groupBy("leaf", "in_leaf", "word")
+        .agg(F.sum("weight").alias("held"))
+        .where((F.col("held") >= min_documents - 0.5) & (F.col("held") >= FIXED_IN * F.col("in_leaf")))
+        .groupBy("leaf")
+        .agg(F.collect_list("word").alias("fixed"))
+    )
+    matched = crowded.join(written(fixed, "fixed-words"), "leaf").withColumn("literal", F.array_intersect("placed", "fixed"))
+    matched = matched.where(F.size("literal") >= MIN_FIXED * F.col("n")).select(
+        "row", "doc_id", "line", "weight", "begin",
+        F.size("literal").alias("n_fixed"), F.xxhash64("leaf", F.array_sort("literal")).alias("template"),
+    )
+    matched = written(matched, "lines-with-fields")
+    alike = often.select(F.col("key").alias("begin"), F.col("documents").alias("alike"))
+    templates = (
+        matched.groupBy("template", "begin", "n_fixed", "row")
+        .agg(F.first("weight").alias("weight"), F.sum("weight").alias("lines"))
+        .groupBy("template", "begin", "n_fixed")
+        .agg(*_unrelated(), F.sum("lines").alias("lines"))
+        .where(_recurs(min_documents))
+        .join(alike, "begin", "left")
+        .where((F.col("n_fixed") >= MANY_FIXED) | (F.col("lines") >= ALIKE * F.col("alike")))
+    )
+    templates = written(templates.select("template", "documents"), "templates-with-fields")
+    return matched.join(templates, "template").select("doc_id", "line", "template", "documents")
 
 
 def recurring_lines(
@@ -54,43 +155,31 @@ def recurring_lines(
 ) -> DataFrame:
     """``doc_id``, ``line`` (its number from 0), ``template`` and ``documents`` of each recurring line.
 
-    ``documents`` is the number of unrelated documents that hold the template. Null and
-    empty texts and an empty table have no lines. Rows without an id still count
+    ``documents`` is the number of unrelated documents that hold the template. Lines without a letter
+    never recur. Null and empty texts and an empty table have no lines. Rows without an id still count
     but are not listed. Rows that repeat an id are listed as one document.
     """
-    variable = F.lit(0).cast("bigint")
-
-    def word_hashes(line: Column) -> Column:
-        return F.transform(F.split(line, " "), lambda w: F.when(w.rlike("[0-9]"), variable).otherwise(F.xxhash64(w)))
-
-    hashed = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), word_hashes).alias("lines"),
-    )
-    keyed = written(
-        hashed.select(
-            "doc_id",
-            F.xxhash64(
-                F.array_min(F.transform("lines", F.array_min)), F.array_max(F.transform("lines", F.array_max))
-            ).alias("content"),
-            F.transform("lines", _template_keys).alias("templates"),
-        ),
-        "line-templates",
+    parsed = _with_weights(written(_parsed(docs, id_col, text_col), "parsed-lines"))
+    # Templates and leaves count once a document, lines that begin or end alike each time.
+    once = F.array_distinct(F.concat("keys.whole", "keys.front", "keys.back"))
+    held = F.concat(once, "keys.first", "keys.last")
+    often = written(
+        parsed.select("weight", F.explode(held).alias("key"))
+        .where("key IS NOT NULL")
+        .groupBy("key")
+        .agg(*_unrelated())
+        .where(F.col("documents") >= min_documents),
+        "frequent-keys",
     )
-    held = keyed.select("content", F.explode(F.array_distinct(F.flatten("templates"))).alias("template"))
-    recurring = written(
-        held.groupBy("template", "content")
-        .count()
-        .groupBy("template")
-        .agg(F.count("*").alias("documents"), F.sum("count").alias("copies"))
-        .where((F.col("documents") >= min_documents) & (F.col("documents") >= MIN_UNRELATED * F.col("copies")))
-        .select("template", "documents"),
-        "recurring-templates",
+    lines = parsed.select("row", "doc_id", "weight", "words", F.posexplode("keys").alias("line", "key"))
+    lines = lines.withColumn("words", F.get("words", F.col("line")))
+    whole = lines.select("doc_id", "line", F.col("key.whole").alias("template")).join(
+        often.where(_recurs(min_documents)).select(F.col("key").alias("template"), "documents"), "template"
     )
-    lines = keyed.where("doc_id IS NOT NULL").select("doc_id", F.posexplode("templates").alias("line", "keys"))
     return (
-        lines.select("doc_id", "line", F.explode("keys").alias("template"))
-        .join(recurring, "template")
+        whole.select("doc_id", "line", "template", "documents")
+        .union(_with_fields(lines, often, min_documents))
+        .where("doc_id IS NOT NULL")
         .groupBy("doc_id", "line")
         .agg(F.max(F.struct("documents", "template")).alias("best"))
         .select("doc_id", "line", "best.template", "best.documents")
