@@ -10,7 +10,7 @@ Ordinary sentences can also begin alike. A template with fields therefore needs
 must account for a good part of all lines, long or short, that begin (or end) with its words.
 
 Copies of one document share all their lines, which says nothing about the lines.
-Each document carries three min-hashes of its word triples. Documents that agree in two of them are
+Each document carries three min-hashes of its runs of five words. Documents that agree in two of them are
 copies, and each counts as its share of their group.
 
 Everything here is made of DataFrame functions. Hot templates are summed before
@@ -28,8 +28,9 @@ from panelkit.sources.tables import read_table
 
 #: A template recurs if so many unrelated documents hold it.
 MIN_DOCUMENTS = 5
-#: Up to this share of a group of near copies have min-hashes of their own and seem unrelated.
-STRAY_COPIES = 0.05
+#: Copies are recognised by runs of so many words. Where copies are only 0.8 alike, up to this share
+#: of them have min-hashes of their own and seem unrelated.
+SHINGLE_WORDS, STRAY_COPIES = 5, 0.1
 #: Words that lead to a leaf, and how many do in lines of ``LONG_LINE`` words or more.
 LEADING_WORDS, LEADING_WORDS_OF_LONG, LONG_LINE = 2, 3, 8
 #: A word is fixed at its place if this share of the leaf's documents hold it there.
@@ -65,6 +66,12 @@ def _keys(words: Column) -> Column:
     )
 
 
+def _shingle(word: Column, at: Column) -> Column:
+    """A hash of the five words of ``all`` from ``at`` on, at about one word in four; null at the others."""
+    following = [F.get("all", at + k) for k in range(1, SHINGLE_WORDS)]
+    return F.when(word.bitwiseAND(F.lit(3)) == 1, F.xxhash64(word, *following))
+
+
 def _parsed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``row``, ``doc_id``, the ``words`` and ``keys`` of each line, and the ``agreements`` that copies share."""
     split = docs.select(
@@ -72,13 +79,10 @@ def _parsed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), _words).alias("words"),
     )
     flat = split.select("*", F.flatten("words").alias("all"))
-    triples = F.transform("all", lambda w, at: F.xxhash64(w, F.get("all", at + 1), F.get("all", at + 2)))
-    hashed = flat.select("doc_id", "words", triples.alias("triples"))
-    other_order = F.transform("triples", lambda x: x.bitwiseXOR(F.lit(0x2AAAAAAAAAAAAAAA)))
-    least = hashed.select(
-        "doc_id", "words",
-        F.array_min("triples").alias("a"), F.array_max("triples").alias("b"), F.array_min(other_order).alias("c"),
-    )
+    hashed = flat.select("doc_id", "words", "all", F.array_compact(F.transform("all", _shingle)).alias("shingles"))
+    other_order = F.transform("shingles", lambda x: x.bitwiseXOR(F.lit(0x2AAAAAAAAAAAAAAA)))
+    orders = {"a": F.array_min("shingles"), "b": F.array_max("shingles"), "c": F.array_min(other_order)}
+    least = hashed.select("doc_id", "words", *(F.coalesce(x, F.xxhash64("all")).alias(name) for name, x in orders.items()))
     pairs = [F.xxhash64(F.lit(x + y), x, y) for x, y in ("ab", "ac", "bc")]
     return least.select(
         F.monotonically_increasing_id().alias("row"),
