@@ -11,9 +11,12 @@ table column line up.
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +49,13 @@ IMPLIED_ENDS = {
     "body": ({"head"}, set()),
 } | dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}))
 HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-#: A column with a longer line than this is not padded, so one long cell cannot widen every row.
-WIDEST_PADDED = 60
+#: Longer lines of a cell are wrapped unless nothing stands to their right, so one long cell cannot widen every row.
+WIDEST_CELL = 60
+#: A cell spans at most so many columns and rows, as HTML says.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+COLUMN_GAP = "  "
+#: A tag that begins here but has no end; the rest of the page belongs to it.
+OPEN_TAG = re.compile(r"<[a-zA-Z/!?]")
 WIDEST_INDENT = 40
 
 
@@ -105,23 +113,74 @@ class Flow:
         return self.lines
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table whose cells are lists of lines; short columns are padded to one width."""
-    widths: Counter = Counter()
+@dataclass
+class Cell:
+    """Lines of text that span so many columns and rows from ``column`` on."""
+
+    columns: int
+    rows: int
+    lines: list[str] = field(default_factory=list)
+    column: int = 0
+
+
+def place(rows: list[list[Cell]]) -> int:
+    """Give each cell its first column that no cell above reaches into; returns the number of columns."""
+    taken: dict[int, int] = {}
+    width = 0
     for row in rows:
-        for column, cell in enumerate(row):
-            widths[column] = max(widths[column], max(map(len, cell), default=0))
+        at = 0
+        for cell in row:
+            while at in taken:
+                at += 1
+            cell.column = at
+            if cell.rows > 1:
+                taken |= dict.fromkeys(range(at, at + cell.columns), cell.rows)
+            at += cell.columns
+            width = max(width, at)
+        taken = {column: left - 1 for column, left in taken.items() if left > 1}
+    return width
+
+
+def wrapped(line: str) -> list[str]:
+    if len(line) <= WIDEST_CELL:
+        return [line]
+    return textwrap.wrap(
+        line, WIDEST_CELL, expand_tabs=False, replace_whitespace=False, break_long_words=False, break_on_hyphens=False
+    )
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """Lines of a table; cells of a column begin at the same place, also below and beside cells that span several."""
+    n_columns = place(rows)
+    widths = [0] * n_columns
+    for row in rows:
+        for cell in row:
+            if cell.column + cell.columns < n_columns:
+                cell.lines = [part for line in cell.lines for part in wrapped(line)]
+            if cell.columns == 1:
+                widths[cell.column] = max(widths[cell.column], min(WIDEST_CELL, max(map(len, cell.lines), default=0)))
+    for cell in (cell for row in rows for cell in row if cell.columns > 1):
+        last = cell.column + cell.columns - 1
+        room = sum(width + len(COLUMN_GAP) for width in widths[cell.column : last] if width) + widths[last]
+        widths[last] += max(0, min(WIDEST_CELL, max(map(len, cell.lines), default=0)) - room)
+    starts = [0, *accumulate(width + len(COLUMN_GAP) if width else 0 for width in widths)]
     lines = []
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [
-                (cell[k] if k < len(cell) else "").ljust(widths[column] if widths[column] <= WIDEST_PADDED else 0)
-                for column, cell in enumerate(row)
-            ]
-            lines.append("  ".join(cells).rstrip())
+        for k in range(max((len(cell.lines) for cell in row), default=0)):
+            text = ""
+            for cell in row:
+                if k < len(cell.lines) and cell.lines[k]:
+                    gap = COLUMN_GAP if text else ""
+                    text = (text + gap).ljust(starts[cell.column]) + cell.lines[k]
+            lines.append(text.rstrip())
     return lines
 
 
+def span(value: str | None, most: int) -> int:
+    """The number in a ``colspan`` or ``rowspan`` attribute; 1 if it is none."""
+    return min(most, int(value)) if value and re.fullmatch("0*[1-9][0-9]{0,8}", value.strip()) else 1
+
+
 class LayoutParser(HTMLParser):
     """Keeps the open elements as ``(tag, hidden, preformatted)`` and writes visible text to flows."""
 
@@ -180,6 +239,8 @@ class LayoutParser(HTMLParser):
         elif tag in ("td", "th") and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
+            spans = span(attributes.get("colspan"), MOST_COLUMNS), span(attributes.get("rowspan"), MOST_ROWS)
+            self.tables[-1][-1].append(Cell(*spans))
             self.flows.append(Flow())
 
     def _close(self, tags: set[str], limits: set[str]) -> None:
@@ -200,7 +261,7 @@ class LayoutParser(HTMLParser):
         if hidden:
             return
         if tag in ("td", "th") and self.tables:
-            self.tables[-1][-1].append(self.flows.pop().finished())
+            self.tables[-1][-1][-1].lines = self.flows.pop().finished()
         elif tag == "table":
             lines = aligned(self.tables.pop())
             self.flows[-1].add_lines(lines)
@@ -232,7 +293,9 @@ class LayoutParser(HTMLParser):
 def visible_text(html: str) -> str:
     """The text a reader of the page sees."""
     parser = LayoutParser()
-    parser.feed(html)
+    # Without this cut, the parser reads the rest once more for each tag that has no end.
+    unfinished = OPEN_TAG.search(html, html.rfind(">") + 1)
+    parser.feed(html[: unfinished.start()] if unfinished else html)
     return parser.result().strip("\n")
 
 

@@ -1,3 +1,5 @@
+import time
+
 from panelkit.llm.html_text import extract_text, visible_text
 
 
@@ -32,6 +34,31 @@ def test_broken_markup():
     assert visible_text("<table><td>a<table><td>in<td>ner</table><td>b</table>") == "a        b\n\nin  ner".replace("\n\n", "\n\n")
 
 
+def test_cells_that_span_columns_and_rows_stay_aligned():
+    table = """<table><tr><th rowspan=2>Name<th colspan=2>Size<th>Note<tr><td>high<td>wide<td>x
+      <tr><td>Oak<td>20<td>8<td>old<tr><td colspan=3>All trees together<td>end</table>"""
+    assert visible_text(table).split("\n") == [
+        "Name  Size          Note",
+        "      high  wide    x",
+        "Oak   20    8       old",
+        "All trees together  end",
+    ]
+
+
+def test_long_cells_are_wrapped_and_aligned():
+    long = "word " * 30
+    lines = visible_text(f"<table><tr><td>{long}<td>1<tr><td>short<td>2<tr><td>x<td>{long}</table>").split("\n")
+    assert lines[0].index("1") == lines[3].index("2") == lines[4].index("word")
+    assert " ".join(lines[:3]).split().count("word") == lines[4].count("word") == 30
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    for part in ("<a ", "<!--", "</", "<a x='"):
+        start = time.perf_counter()
+        visible_text("<p>text" + part * 50_000)
+        assert time.perf_counter() - start < 5, part
+
+
 def test_every_page_comes_back(spark):
     pages = spark.createDataFrame([(1, None, 0), (2, "", 0), (None, "<p>x", 0), (2, "<p>y" * 50_000, 0)], "page_id long, html string, text int")
     rows = extract_text(pages).collect()
