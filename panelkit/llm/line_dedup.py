@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.columns import unused
 from panelkit.llm.storage import written
+from panelkit.operators.lineage import written_side
 from panelkit.sources.tables import read_table
 
 #: A template recurs if so many unrelated documents hold it.
@@ -95,7 +96,7 @@ def _with_weights(parsed: DataFrame) -> DataFrame:
     agreements = parsed.select("row", F.explode("agreements").alias("agreement"))
     groups = written(agreements.groupBy("agreement").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
     copied = agreements.join(groups, "agreement").groupBy("row").agg(F.max("copies").alias("copies"))
-    return parsed.join(written(copied, "copied-documents"), "row", "left").withColumn(
+    return parsed.join(written_side(copied, "copied-documents"), "row", "left").withColumn(
         "weight", 1 / F.coalesce("copies", F.lit(1))
     )
 
@@ -116,10 +117,12 @@ def _with_fields(lines: DataFrame, often: DataFrame, min_documents: int) -> Data
         F.struct(F.col("key.back").alias("leaf"), F.col("key.last").alias("begin")),
     )
     placed = F.transform("words", lambda w, at: F.when(w != VARIABLE, F.hash(at, w)))
+    in_leaf = often.select(F.col("key").alias("leaf"), F.col("documents").alias("in_leaf"))
+    leaves = written_side(in_leaf, "crowded-leaf-sizes")
     sorted_in = lines.where("key.front IS NOT NULL").select("row", "doc_id", "line", "weight", "words", F.explode(sides).alias("side"))
     crowded = written(
         sorted_in.select("row", "doc_id", "line", "weight", "words", "side.*")
-        .join(often.select(F.col("key").alias("leaf"), F.col("documents").alias("in_leaf")), "leaf")
+        .join(leaves, "leaf")
         .select("row", "doc_id", "line", "weight", "leaf", "begin", "in_leaf", F.filter(placed, F.isnotnull).alias("placed"), F.size("words").alias("n")),
         "crowded-leaves",
     )
