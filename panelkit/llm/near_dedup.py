@@ -12,19 +12,20 @@ band, never with each other, and join their groups if the shingles of both texts
 The signatures themselves, cut to a byte a register, tell first which pairs have a chance.
 
 That joins large groups cheaply, but can leave two copies among thousands of pages of one template apart,
-since no leader of their crowded bands resembles them enough. The documents of crowded bands that still hold several
-groups therefore get many longer keys, which only closely similar documents share. By these keys and by smaller bands,
-documents are led in further turns until no new link is found. Groups are the connected components.
+since no leader of their crowded bands resembles them enough. The documents of all bands that still hold several
+groups are therefore joined exactly. Each has its shingles ordered from rare to frequent. Two similar
+documents have one of their first shingles in common, as too few others are left to make up for it, and the places
+of that shingle bound how many more they can share. Every pair within this bound that is not in one group yet is
+compared. Groups are the connected components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,10 @@ MIN_SIMILARITY = 0.8
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
-#: 70 keys of 15 registers bring 92 % of the pairs of similarity 0.8 together, and 3 % of those of 0.6.
-LONG_KEYS, LONG_ROWS = 70, 15
-#: Bands of more documents are split by the long keys; smaller ones are led in further turns.
-SMALL_BAND = 32
+#: Shingles are counted in this many classes; any order of the shingles gives the same pairs, a good one fewer candidates.
+FREQUENCY_CLASSES = 2**18
+#: About as many documents of the largest group are compared with the rest first, then four times as many each turn, up to all.
+FIRST_MEMBERS = 16
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,7 +125,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
 
 
 def _bags(docs: DataFrame) -> DataFrame:
-    """``id``, the numbered shingles (``bag``) and the long keys of each row of ``docs`` (``id``, ``text``)."""
+    """``id`` and the numbered shingles (``bag``) of each row of ``docs`` (``id``, ``text``)."""
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -136,18 +137,49 @@ def _bags(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(bags, "id long, bag array<int>")
 
 
-def _long_keys(bags: DataFrame) -> DataFrame:
-    """``id`` and each of its long keys as ``band``."""
+def _first_shingles(bags: DataFrame, least: float) -> DataFrame:
+    """``id``, ``size`` and the rarest shingles (``first``) of each of ``bags``: similar documents have one of them in common."""
+    kind = F.pmod("shingle", F.lit(FREQUENCY_CLASSES)).alias("kind")
+    counts = bags.select(F.explode("bag").alias("shingle")).groupBy(kind).count().toArrow()
+    frequency = np.zeros(FREQUENCY_CLASSES, np.int64)
+    frequency[counts["kind"].to_numpy()] = counts["count"].to_numpy()
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 100):
-                part = batch.slice(start, 100)
-                sets = [x.values.to_numpy().view(np.uint32).astype(np.uint64) for x in part.column("bag")]
-                found = band_keys(bag_signatures(sets, LONG_KEYS * LONG_ROWS), LONG_ROWS)
-                yield pa.record_batch([part.column("id"), _key_lists(found)], names=["id", "keys"])
+            found = []
+            for bag in batch.column("bag"):
+                shingle = bag.values.to_numpy()
+                ordered = shingle[np.lexsort((shingle, frequency[shingle % FREQUENCY_CLASSES]))]
+                found.append(ordered[: len(ordered) - int(np.ceil(least * len(ordered) - 1e-6)) + 1])
+            ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+            sizes = pc.list_value_length(batch.column("bag"))
+            yield pa.record_batch([batch.column("id"), sizes, lists], names=["id", "size", "first"])
+
+    return bags.select("id", "bag").mapInArrow(first, "id long, size int, first array<int>")
+
 
-    return bags.select("id", "bag").mapInArrow(keys, "id long, keys array<long>").select("id", F.explode("keys").alias("band"))
+def _possible_pairs(firsts: DataFrame, least: float, part: int) -> DataFrame:
+    """The pairs of ``firsts`` in different groups whose similarity can be ``least`` or more.
+
+    One in ``part`` documents is compared with all others that share a first shingle; with 1 no pair is left out. Of the
+    largest group that has a shingle no two documents meet, so a large group costs little once it has formed.
+    """
+    places = firsts.select("id", "root", "members", "size", F.posexplode("first").alias("place", "shingle"))
+    # How many shingles a document has from this one on.
+    places = written(places.withColumn("rest", F.col("size") - F.col("place")).drop("place"), "first-shingles")
+    largest = F.max(F.struct("members", "root"))["root"].alias("largest")
+    shared = places.groupBy("shingle").agg(largest, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    outside = places.join(shared.select("shingle", "largest"), "shingle").where("root <> largest")
+    chosen = places.where(F.pmod(F.xxhash64("id"), F.lit(part)) == 0)
+    others = chosen.select("shingle", F.struct("id", "root", "size", "rest").alias("y"))
+    # Similar documents have this share of the shingles of both in common.
+    share = least / (1 + least) - 1e-9
+    enough = F.least("rest", "y.rest") >= share * (F.col("size") + F.col("y.size"))
+    ends = {"a": F.least, "b": F.greatest}
+    columns = [end("id", "y.id").alias(name) for name, end in ends.items()]
+    columns += [end("root", "y.root").alias(f"root_{name}") for name, end in ends.items()]
+    return outside.join(others, "shingle").where("root <> y.root").where(enough).select(*columns).distinct()
 
 
 def _promising(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
@@ -172,33 +204,12 @@ def _links(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return both.withColumn("common", common).where(F.col("common") >= least * all_members).select("root_a", "root_b")
 
 
-def _led_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of the members of each band with its leaders of this turn, if they are not in one group yet.
-
-    ``members`` has ``band``, ``id`` and ``root``. One leader belongs to the band's largest group and one to another group. They
-    lead the documents outside the largest group only, so that a large group costs little once it has formed.
-    In turn 0 every document is a group, and the bands of similar documents mostly have the same leader.
-    """
-    groups = members.groupBy("band", "root").count()
-    largest = F.max(F.struct("count", F.xxhash64("root"), "root"))["root"].alias("largest")
-    bands = groups.groupBy("band").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    members = members.join(bands.select("band", "largest"), "band")
-    inside = F.col("root") == F.col("largest")
-    order = F.struct(F.xxhash64(F.lit(turn), "band", "id").alias("order"), F.col("id"), F.col("root"))
-    leaders = [F.min(F.when(inside, order)), *([F.min(F.when(~inside, order))] if turn else [])]
-    led = members.groupBy("band").agg(F.array(*leaders).alias("leaders")).select("band", F.explode("leaders").alias("leader"))
-    return (
-        members.where(~inside)
-        .join(led, "band")
-        .where(F.col("root") != F.col("leader.root"))
-        .select(
-            F.least("id", "leader.id").alias("a"),
-            F.greatest("id", "leader.id").alias("b"),
-            F.least("root", "leader.root").alias("root_a"),
-            F.greatest("root", "leader.root").alias("root_b"),
-        )
-        .distinct()
-    )
+def _led_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of the members of each band (``band``, ``id``) with its leader; bands of similar documents mostly have the same."""
+    leaders = members.groupBy("band").agg(F.max(F.struct(F.xxhash64("id"), "id"))["id"].alias("leader"))
+    a, b = F.least("id", "leader"), F.greatest("id", "leader")
+    led = members.join(leaders, "band").where("id <> leader").select(a.alias("a"), b.alias("b")).distinct()
+    return led.select("a", "b", F.col("a").alias("root_a"), F.col("b").alias("root_b"))
 
 
 def _merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -231,33 +242,30 @@ def near_duplicate_groups(
     bags = written(_bags(texts.join(members.select("id").distinct(), "id", "left_semi")).dropDuplicates(["id"]), "bags")
     signatures = sketches.select("id", "signature").dropDuplicates(["id"])
 
-    compared: list[DataFrame] = []
-
-    def linked(members: DataFrame, turn: int, roots: DataFrame | None) -> DataFrame | None:
-        """The groups after one turn, or ``None`` if it found no link. No pair is compared twice."""
-        pairs = _led_pairs(_with_roots(members, roots), turn)
-        if compared:
-            pairs = pairs.join(reduce(DataFrame.union, compared), ["a", "b"], "left_anti")
-        pairs = written(pairs, "led-pairs")
-        compared.append(pairs.select("a", "b"))
-        links = written(_links(_promising(pairs, signatures, min_similarity), bags, min_similarity), "links")
-        return None if links.isEmpty() else _merged(roots, links)
+    def linked(pairs: DataFrame) -> DataFrame:
+        return written(_links(_promising(pairs, signatures, min_similarity), bags, min_similarity), "links")
 
-    roots = linked(members, 0, None)
+    tried = written(_led_pairs(members), "led-pairs")
+    roots = _merged(None, linked(tried))
     placed = _with_roots(members, roots)
-    bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
     # In a band of two the leader has met everyone.
-    still_open = written(placed.join(bands.where(F.col("n") > 2).where("low <> high").select("band", "n"), "band"), "open-bands")
-    crowded = F.col("n") > SMALL_BAND
-    keys = written(_long_keys(bags.join(still_open.where(crowded).select("id").distinct(), "id", "left_semi")), "long-keys")
-    shared = keys.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most")
-    keys = keys.join(shared.select("band"), "band").select("id", "band")
-    keys = written(keys.union(still_open.where(~crowded).select("id", "band")), "shared-keys")
-    for turn in count(1):
-        found = linked(keys, turn, roots)
-        if found is None:
-            break
-        roots = found
+    several = several.where(F.col("n") > 2).where("low <> high")
+    still_open = placed.join(several.select("band"), "band").select("id").distinct()
+    firsts = written(_first_shingles(bags.join(still_open, "id", "left_semi"), min_similarity), "open-documents")
+    part = None
+    while part != 1:
+        grouped = _with_roots(firsts, roots)
+        sizes = written(grouped.groupBy("root").agg(F.count("*").alias("members")), "group-sizes")
+        if part is None:  # a few documents of the largest group first, as most others find their group by them
+            largest = sizes.agg(F.max("members")).first()[0] or 1
+            part = 4 ** max(0, (largest // FIRST_MEMBERS).bit_length() // 2)
+        else:
+            part //= 4
+        pairs = _possible_pairs(grouped.join(sizes, "root"), min_similarity, part)
+        pairs = written(pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti"), "possible-pairs")
+        tried = tried.union(pairs)
+        roots = _merged(roots, linked(pairs))
     groups = _with_roots(copies, roots)
     return (
         sketches.select("id", "digest")

@@ -60,3 +60,17 @@ def test_odd_tables(documents):
     df = documents([(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b")])
     assert [tuple(r) for r in near_duplicate_groups(df).collect()] == [(3, 3)]
     assert drop_near_duplicates(df).count() == 4
+
+
+def crowd(pages: int) -> dict[int, str]:
+    """Pages 0.78 similar to all others, which share their template; every tenth is 0.81 similar to page 10,000 + its id."""
+    template = prose(2, 145)
+    own = {i: prose(20_000 + i, 20).split() for i in range(pages)}
+    texts = {i: f"{template} {' '.join(words)}" for i, words in own.items()}
+    return texts | {10_000 + i: f"{template} {' '.join(own[i][:3])} {prose(40_000 + i, 17)}" for i in range(0, pages, 10)}
+
+
+def test_barely_similar_pairs_in_a_crowd_are_all_found(documents):
+    texts = crowd(600)
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(documents(texts.items())).collect()}
+    assert got == {i: i % 10_000 for i in texts}
