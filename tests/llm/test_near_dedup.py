@@ -74,3 +74,8 @@ def test_barely_similar_pairs_in_a_crowd_are_all_found(documents):
     texts = crowd(600)
     got = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(documents(texts.items())).collect()}
     assert got == {i: i % 10_000 for i in texts}
+
+
+def test_dropping_near_duplicates_keeps_one_page_of_each_pair_in_a_crowd(documents):
+    kept = drop_near_duplicates(documents(crowd(400).items()))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(400))
