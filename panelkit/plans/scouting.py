@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.operators.lineage import written, written_side
 from panelkit.operators.models import RIDGE, LinearFit
@@ -12,15 +15,42 @@ from panelkit.plans.features import FEATURES
 from panelkit.plans.modelling import MIN_GAMES_RANKED, TEST_SEASON, feature_rows, fit_on, split
 
 PLAYER = ["league", "row_index", "player_additional", "player"]
+#: Most rows of a group that one task holds at once, about 40 MB with all features.
+WHOLE_ROWS = 100_000
 
 
-def percentiles(rows: DataFrame, features: list[str], groups: list[str]) -> DataFrame:
+def percentiles(rows: DataFrame, features: list[str], groups: list[str], whole_rows: int = WHOLE_ROWS) -> DataFrame:
     """``rows`` with ``percentiles``: for each feature, 100 times the share of the group's other rows with a lower value.
 
-    Equal values are counted before they are sorted, feature by feature, so a large group is spread over many tasks.
-    A row that is alone in its group gets 0.
+    Groups of up to ``whole_rows`` rows move once, each as a whole. The values of larger groups are spread
+    over many tasks. A row that is alone in its group gets 0.
     """
     rows = written(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered_rows")
+    sizes = written_side(rows.groupBy(*groups).agg(F.count("*").alias("size")), "group_sizes")
+    plain = rows.drop("_row")
+
+    def place(group: pa.Table) -> pa.Table:
+        values = [group.column(name).to_numpy() for name in features]
+        lower = np.stack([np.searchsorted(np.sort(x), x) for x in values], axis=1)
+        shares = 100 * lower / max(1, len(group) - 1)
+        ends = pa.array(np.arange(len(group) + 1) * len(features), pa.int32())
+        return group.append_column("percentiles", pa.ListArray.from_arrays(ends, pa.array(shares.ravel())))
+
+    schema = T.StructType([*plain.schema.fields, T.StructField("percentiles", T.ArrayType(T.DoubleType()))])
+    whole = plain.join(sizes.where(F.col("size") <= whole_rows), groups, "left_semi").select(*plain.columns)
+    placed = whole.groupBy(*groups).applyInArrow(place, schema)
+    large = sizes.where(F.col("size") > whole_rows)
+    if large.isEmpty():
+        return placed
+    return placed.union(_spread_percentiles(rows, features, groups, large).select(*plain.columns, "percentiles"))
+
+
+def _spread_percentiles(rows: DataFrame, features: list[str], groups: list[str], sizes: DataFrame) -> DataFrame:
+    """The ``rows`` of the groups in ``sizes``, each of two rows or more, with their percentiles.
+
+    Equal values are counted before they are sorted, feature by feature, so a group is never in one task.
+    """
+    rows = rows.join(sizes.select(*groups), groups, "left_semi")
     named = [F.struct(F.lit(k).alias("k"), F.col(name).alias("value")) for k, name in enumerate(features)]
     values = rows.select("_row", *groups, F.inline(F.array(*named)))
     of_feature = [*groups, "k"]
@@ -30,15 +60,14 @@ def percentiles(rows: DataFrame, features: list[str], groups: list[str]) -> Data
         .count()
         .select(*of_feature, "value", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("lower"))
     )
-    sizes = written_side(rows.groupBy(*groups).agg(F.count("*").alias("size")), "group_sizes")
-    share = F.when(F.col("size") > 1, 100 * F.col("lower") / (F.col("size") - 1)).otherwise(0.0)
+    share = 100 * F.col("lower") / (F.col("size") - 1)
     placed = (
         values.join(lower, [*of_feature, "value"])
         .join(sizes, groups)
         .groupBy("_row")
         .agg(F.array_sort(F.collect_list(F.struct("k", share.alias("percentile")))).alias("placed"))
     )
-    return rows.join(placed.select("_row", F.col("placed.percentile").alias("percentiles")), "_row").drop("_row")
+    return rows.join(placed.select("_row", F.col("placed.percentile").alias("percentiles")), "_row")
 
 
 def player_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,16 @@ def test_percentiles_of_small_groups(spark):
     assert sorted((r.league, *r.percentiles) for r in got.collect()) == sorted((row[0], *w) for row, w in zip(rows, want, strict=True))
 
 
+def test_percentiles_move_small_groups_whole_and_spread_large_ones(spark):
+    rows = [("A", float(i % 7), float(-i)) for i in range(20)] + [("B", 1.0, 2.0), ("B", 0.0, 2.0), ("C", 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "league string, x double, y double")
+    results = [percentiles(df, ["x", "y"], ["league"], whole_rows=n) for n in (100, 5, 1)]
+    small, *others = (sorted(tuple(map(str, r)) for r in result.collect()) for result in results)
+    assert len(small) == len(rows) and others == [small, small]
+    plans = [result._jdf.queryExecution().optimizedPlan().toString() for result in results]
+    assert ["Generate" in plan for plan in plans] == [False, True, True]  # one row for each value
+
+
 def test_player_percentiles_against_brute_force(spark, sf001):
     groups: dict = {}
     for r in feature_rows(spark, sf001, seasons=None).collect():
