@@ -15,7 +15,7 @@ WITH files AS (
         CAST(substr(season, 1, 4) AS INTEGER) AS season,
         CAST(trim(row_index, ' ') AS INTEGER) AS row_index,
         exported_at,
-        strip_accents(lower(trim(player, ' '))) AS player,
+        trim(strip_accents(lower(trim(player, ' '))), ' ') AS player,
         lower(team) AS team,
         CASE WHEN regexp_full_match(trim(age, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(age, ' ') AS DOUBLE) END AS age,
         CASE WHEN regexp_full_match(trim(gp, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(gp, ' ') AS DOUBLE) END AS gp,

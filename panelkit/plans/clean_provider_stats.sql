@@ -25,7 +25,7 @@ WITH adv_files AS (
 )
 SELECT
     adv.league, CAST(substr(adv.season, 1, 4) AS INTEGER) AS season, adv.player_additional, adv.exported_at,
-    strip_accents(lower(trim(adv.player, ' '))) AS player, adv.pos, adv.tm,
+    trim(strip_accents(lower(trim(adv.player, ' '))), ' ') AS player, adv.pos, adv.tm,
     CASE WHEN regexp_full_match(trim(adv.age, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(adv.age, ' ') AS DOUBLE) END AS age,
     adv.g_num AS g,
     CASE WHEN regexp_full_match(trim(adv.mp, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(adv.mp, ' ') AS DOUBLE) END AS mp,

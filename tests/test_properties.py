@@ -3,7 +3,7 @@
 import re
 import unicodedata
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from panelkit.functions import name_key, parse_decimal
@@ -22,7 +22,7 @@ def python_key(text):
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text.strip(" ").lower())
-    return "".join(ch for ch in decomposed if not 0x300 <= ord(ch) <= 0x36F)
+    return "".join(ch for ch in decomposed if not 0x300 <= ord(ch) <= 0x36F).strip(" ")
 
 
 cells = st.one_of(st.none(), st.text(alphabet="0123456789.-+, eE\t", max_size=8))
@@ -42,6 +42,7 @@ def test_parse_decimal_matches_rule(spark, values):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(names, min_size=1, max_size=40))
+@example(["X \u0301", "\u0301 X"])
 def test_name_key_matches_rule_and_is_idempotent(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string").select(name_key("s").alias("k"))
     keys = [r.k for r in df.collect()]
