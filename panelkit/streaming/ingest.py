@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.operators.snapshots import current_files
-from panelkit.plans.league import clean_league
+from panelkit.operators.dedup import keep_distinct
+from panelkit.operators.snapshots import current_files, current_lines, drop_header_lines
+from panelkit.plans.league import type_league_lines
 from panelkit.plans.provider import clean_provider
 from panelkit.sources.schemas import ADVANCED_LINE_SCHEMA, LEAGUE_LINE_SCHEMA, PERGAME_LINE_SCHEMA
 from panelkit.streaming.snapshot_store import SnapshotStore
@@ -43,8 +44,10 @@ class LeagueIngest:
         return _start(stream, self.store.apply, checkpoint, available_now)
 
     def table(self) -> DataFrame:
-        lines = self.store.lines()
-        return clean_league(lines, files=current_files(lines))
+        """The rows of ``clean_league``; only lines that share their keys are shuffled to drop repeated ones."""
+        lines = self.store.delivered()
+        current = drop_header_lines(current_lines(lines, files=current_files(lines)), "row_index")
+        return type_league_lines(keep_distinct(current, ["source_file", "row_index"]))
 
 
 class ProviderIngest:
@@ -74,5 +77,5 @@ class ProviderIngest:
         return _start(self.union(advanced, pergame), self.apply_batch, checkpoint, available_now)
 
     def table(self) -> DataFrame:
-        lines = [self.advanced.lines(), self.pergame.lines()]
+        lines = [self.advanced.delivered(), self.pergame.delivered()]
         return clean_provider(*lines, *map(current_files, lines))

@@ -5,6 +5,7 @@ import tempfile
 import compare
 from pyspark.sql import functions as F
 
+from panelkit.operators import dedup
 from panelkit.plans.provider import clean_provider
 from panelkit.sources.schemas import LEAGUE_LINE_COLUMNS, LEAGUE_LINE_SCHEMA
 from panelkit.sources.tables import advanced_lines, pergame_lines
@@ -46,6 +47,26 @@ def test_replay_after_an_interrupted_write_loses_nothing(spark):
     assert stored(store) == [("A", "a2", "1"), ("A", "a2", "2"), ("B", "b1", "1")]
 
 
+def test_a_batch_is_stored_where_it_is_read(spark):
+    store = SnapshotStore(spark, new_root(), LEAGUE_LINE_SCHEMA)
+    batch = lines(spark, [("a1", T1, "A", str(k // 2), "x", "5") for k in range(12)])
+    store.apply(batch.repartition(3), 0)
+    files = [name for name in os.listdir(f"{store.root}/batch=0") if name.endswith(".parquet")]
+    assert len(files) == 3  # one of each partition, as no line was shuffled
+    assert len(stored(store)) == 6
+
+
+def test_keep_distinct_drops_equal_rows_only(spark, monkeypatch):
+    rows = [("a", "1", "x"), ("a", "1", "x"), ("a", "1", "y"), ("a", None, "x"), (None, "a", "x"), (None, None, None), (None, None, None), ("b", "1", "x")]
+    df = spark.createDataFrame(rows, "file string, line string, player string")
+    distinct = dedup.keep_distinct(df, ["file", "line"])
+    assert sorted(map(str, distinct.collect())) == sorted(map(str, df.distinct().collect()))
+    plan = distinct._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Aggregate")  # rows with keys of their own are not grouped
+    monkeypatch.setattr(dedup, "BROADCAST_ROWS", 1)
+    assert sorted(map(str, dedup.keep_distinct(df, ["file", "line"]).collect())) == sorted(map(str, df.distinct().collect()))
+
+
 def test_newest_file_wins_in_any_order_even_without_lines(spark):
     job = LeagueIngest(spark, new_root())
     assert job.table().count() == 0
